@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsebook.functions import cast_to
 from pulsebook.plans import reports
 from pulsebook.sources.tables import load_db
 
@@ -62,3 +63,62 @@ def patient_ages(spark: SparkSession, base: str) -> DataFrame:
 
 def patient_age_lookup(spark: SparkSession, base: str, patient_id: int = 1) -> DataFrame:
     return reports.patient_age_lookup(load_db(spark, base), patient_id, as_of=AS_OF)
+
+
+# ------------------------------------------------------------------ rule checks
+
+
+def _check(spark: SparkSession, base: str, *families: str) -> DataFrame:
+    from pulsebook.operators import validate
+
+    return cast_to(validate.check(load_db(spark, base), families), validate.VIOLATION_SCHEMA)
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "not_null")
+
+
+def check_length(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "length")
+
+
+def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "primary_key")
+
+
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "unique")
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "foreign_key")
+
+
+def check_domain(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "domain")
+
+
+def check_pattern(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "pattern")
+
+
+def check_range(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "range")
+
+
+def check_interval(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "interval")
+
+
+def check_paired_columns(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "paired")
+
+
+def check_paid_within_total(spark: SparkSession, base: str) -> DataFrame:
+    return _check(spark, base, "paid")
+
+
+def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators import validate
+
+    return cast_to(validate.integrity_audit(load_db(spark, base)), validate.VIOLATION_SCHEMA)

@@ -122,3 +122,56 @@ def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     from pulsebook.operators import validate
 
     return cast_to(validate.integrity_audit(load_db(spark, base)), validate.VIOLATION_SCHEMA)
+
+
+# ----------------------------------------------------------------- loading
+
+
+def scan_typed_table(spark: SparkSession, base: str, table: str = "clinical_visit") -> DataFrame:
+    from pulsebook.sources.tables import scan_table
+
+    return scan_table(spark, base, table)
+
+
+def conform_types(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.load import conform_birth_dates
+
+    return conform_birth_dates(load_db(spark, base)["patient"])
+
+
+def load_clinic_tables(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.load import load_tables
+    from pulsebook.session import work_dir
+
+    return load_tables(load_db(spark, base), work_dir(spark, "load_clinic_tables"))
+
+
+def write_clinic_tables(spark: SparkSession, base: str, namespace: str = "pulsebook_clinic") -> DataFrame:
+    from pulsebook.schema import TABLE_NAMES
+    from pulsebook.session import work_dir
+    from pulsebook.sources.tables import write_tables
+
+    back = write_tables(spark, load_db(spark, base), namespace, work_dir(spark, "write_clinic_tables"))
+    rows = [(t, back[t].count()) for t in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.quarantine import split_visits
+    from pulsebook.session import work_dir
+
+    return split_visits(load_db(spark, base)["clinical_visit"], work_dir(spark, "quarantine"))
+
+
+def register_report_views(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.plans.views import register_views, view_row_counts
+
+    register_views(spark, load_db(spark, base))
+    return view_row_counts(spark)
+
+
+def clinic_reporting_run(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.plans.run import reporting_run
+    from pulsebook.session import stable_dir
+
+    return reporting_run(spark, load_db(spark, base), stable_dir(spark, "clinic_reporting_run"))

@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or write new table versions use shared storage named by the session,
 never a machine-local folder: ``spark.checkpoint.dir`` for checkpoints and
-``pulsebook.work.dir`` (falling back to the checkpoint folder, then the SQL warehouse) for
+``spark.pulsebook.work.dir`` (falling back to the checkpoint folder, then the SQL warehouse) for
 written tables, stream checkpoints and report folders. A checkpoint folder is only set when
 the session has none.
 """
@@ -28,11 +28,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _base_work_dir(spark: SparkSession) -> str:
-    for key in ("pulsebook.work.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    for key in ("spark.pulsebook.work.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    raise RuntimeError("no shared work folder: set pulsebook.work.dir or spark.checkpoint.dir")
+    raise RuntimeError("no shared work folder: set spark.pulsebook.work.dir or spark.checkpoint.dir")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -45,3 +45,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     instead of recomputing its whole lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stable_dir(spark: SparkSession, label: str) -> str:
+    """A fixed folder under the session's work folder, for jobs whose reruns replace output."""
+    return f"{_base_work_dir(spark)}/pulsebook/{label}"

@@ -18,7 +18,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("pulsebook.work.dir", work)
+               .config("spark.pulsebook.work.dir", work)
                .config("spark.sql.warehouse.dir", f"{work}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

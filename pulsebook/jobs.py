@@ -175,3 +175,186 @@ def clinic_reporting_run(spark: SparkSession, base: str) -> DataFrame:
     from pulsebook.session import stable_dir
 
     return reporting_run(spark, load_db(spark, base), stable_dir(spark, "clinic_reporting_run"))
+
+
+# --------------------------------------------------------------- analytics
+
+
+def _analytics(name: str, spark: SparkSession, base: str, **kw) -> DataFrame:
+    from pulsebook.plans import analytics
+
+    return getattr(analytics, name)(load_db(spark, base), **kw)
+
+
+def invoice_line_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("invoice_line_reconciliation", spark, base)
+
+
+def unbilled_visits(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("unbilled_visits", spark, base)
+
+
+def receivables_aging(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("receivables_aging", spark, base, as_of=AS_OF)
+
+
+def payer_mix_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("payer_mix_monthly", spark, base)
+
+
+def billing_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("billing_rollup", spark, base)
+
+
+def cumulative_department_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("cumulative_department_revenue", spark, base)
+
+
+def procedure_price_variance(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("procedure_price_variance", spark, base)
+
+
+def procedure_mix_by_department(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("procedure_mix_by_department", spark, base)
+
+
+def provider_monthly_workload(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("provider_monthly_workload", spark, base)
+
+
+def visit_status_rates(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("visit_status_rates", spark, base)
+
+
+def schedule_punctuality(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("schedule_punctuality", spark, base)
+
+
+def bp_visit_deltas(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("bp_visit_deltas", spark, base)
+
+
+def patient_bp_slope(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("patient_bp_slope", spark, base)
+
+
+def diagnosis_prevalence_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("diagnosis_prevalence_monthly", spark, base)
+
+
+def diagnosis_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("diagnosis_pairs", spark, base)
+
+
+def return_visits_within_days(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("return_visits_within_days", spark, base)
+
+
+def care_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("care_episodes", spark, base)
+
+
+def patient_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("patient_cohort_retention", spark, base)
+
+
+def department_daily_census(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("department_daily_census", spark, base)
+
+
+# ---------------------------------------------------- dedup, coverage, identity
+
+
+def dedup_exact_rows(spark: SparkSession, base: str, table: str = "visit_procedure") -> DataFrame:
+    from pulsebook.operators.dedup import dedup_exact
+
+    return dedup_exact(load_db(spark, base)[table])
+
+
+def invoice_payment_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the delivered invoice rows into the stored invoice table (a new version under
+    the work folder) and return the stored result."""
+    from pulsebook.functions import current_invoice_order
+    from pulsebook.operators.dedup import upsert
+    from pulsebook.schema import spec
+    from pulsebook.session import work_dir
+
+    inv = load_db(spark, base)["invoice"]
+    merged = upsert(None, inv, "invoice_id", current_invoice_order(*spec("invoice").column_names))
+    path = work_dir(spark, "invoice_upsert")
+    merged.write.parquet(path)
+    return spark.read.schema(spec("invoice").schema).parquet(path)
+
+
+def coverage_at_visit(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.coverage import coverage_at_visit as run
+
+    return cast_to(run(load_db(spark, base)),
+                   "visit_id bigint, patient_id bigint, visit_start timestamp_ntz, covering_rows bigint, "
+                   "plan_id bigint, member_id string")
+
+
+def overlapping_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.coverage import overlapping_coverage as run
+
+    return cast_to(run(load_db(spark, base)), "patient_id bigint, overlapping_pairs bigint")
+
+
+def uncovered_visits(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.coverage import uncovered_visits as run
+
+    return cast_to(run(load_db(spark, base)),
+                   "department_id bigint, visit_month string, visits bigint, uncovered bigint, "
+                   "uncovered_share double")
+
+
+def duplicate_patient_candidates(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.identity import duplicate_candidates
+
+    return cast_to(duplicate_candidates(load_db(spark, base)["patient"]),
+                   "patient_id bigint, candidate_group bigint, group_size bigint")
+
+
+def patient_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.identity import identity_clusters
+
+    return cast_to(identity_clusters(load_db(spark, base)["patient"]),
+                   "patient_id bigint, cluster_id bigint")
+
+
+# ------------------------------------------------------- quantiles and sketches
+
+
+def visit_length_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.quantiles import visit_length_percentiles as run
+
+    return cast_to(run(load_db(spark, base)),
+                   "visit_type string, visits bigint, median_minutes double, p90_minutes double")
+
+
+def approx_visit_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.quantiles import approx_visit_length_quantiles as run
+
+    return cast_to(run(load_db(spark, base)),
+                   "visit_type string, visits bigint, q50_minutes double, q90_minutes double, "
+                   "q99_minutes double")
+
+
+def approx_distinct_patients_by_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.quantiles import approx_distinct_patients_by_diagnosis as run
+
+    return cast_to(run(load_db(spark, base)), "diagnosis_id bigint, approx_patients bigint")
+
+
+def approx_top_procedures(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.quantiles import frequent_procedures
+
+    return cast_to(frequent_procedures(load_db(spark, base)),
+                   "perform_month string, procedure_id bigint, estimated_rows bigint")
+
+
+def invoice_audit_sample(spark: SparkSession, base: str, fraction: float = 0.01,
+                         seed: int = 20260101) -> DataFrame:
+    from pulsebook.operators.sampling import invoice_audit_sample as run
+
+    return cast_to(run(load_db(spark, base), fraction, seed), "invoice_id bigint, department_id bigint")

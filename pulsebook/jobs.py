@@ -358,3 +358,87 @@ def invoice_audit_sample(spark: SparkSession, base: str, fraction: float = 0.01,
     from pulsebook.operators.sampling import invoice_audit_sample as run
 
     return cast_to(run(load_db(spark, base), fraction, seed), "invoice_id bigint, department_id bigint")
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    from pulsebook.session import work_dir
+
+    root = work_dir(spark, label)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def incremental_visit_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest visit files into a stored table; the second run is a restart that must find
+    nothing new, so the stored rows equal the input exactly once."""
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import ingest_files
+
+    sink, checkpoint = _stream_dirs(spark, "visit_ingest")
+    source = table_path(base, "clinical_visit")
+    ingest_files(spark, source, "clinical_visit", sink, checkpoint, base_path=base)
+    return ingest_files(spark, source, "clinical_visit", sink, checkpoint, base_path=base)
+
+
+def stream_department_billing(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import department_billing_stream, table_stream
+
+    sink, checkpoint = _stream_dirs(spark, "stream_billing")
+    inv = table_stream(spark, table_path(base, "invoice"), "invoice", base_path=base)
+    out = department_billing_stream(spark, inv, load_db(spark, base), sink, checkpoint)
+    return cast_to(out, "department_name string, billing_month string, total_invoices bigint, "
+                        "total_billed_amount decimal(20,2), total_paid_amount decimal(20,2)")
+
+
+def stream_hourly_visit_counts(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import hourly_visit_counts_stream, table_stream
+
+    sink, checkpoint = _stream_dirs(spark, "stream_hourly")
+    visits = table_stream(spark, table_path(base, "clinical_visit"), "clinical_visit", base_path=base)
+    return cast_to(hourly_visit_counts_stream(spark, visits, sink, checkpoint),
+                   "department_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, visits bigint")
+
+
+def stream_late_visit_windows(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import closed_hourly_visit_counts_stream, table_stream
+
+    sink, checkpoint = _stream_dirs(spark, "stream_closed_hours")
+    visits = table_stream(spark, table_path(base, "clinical_visit"), "clinical_visit", base_path=base)
+    return cast_to(closed_hourly_visit_counts_stream(spark, visits, sink, checkpoint),
+                   "department_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, visits bigint")
+
+
+def stream_vitals_validation(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.session import work_dir
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import table_stream, validate_vitals_stream
+
+    root = work_dir(spark, "stream_vitals")
+    vitals = table_stream(spark, table_path(base, "visit_vitals"), "visit_vitals", base_path=base)
+    out = validate_vitals_stream(spark, vitals, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
+    return cast_to(out, "visit_id bigint, systolic_bp smallint, diastolic_bp smallint, heart_rate_bpm smallint, "
+                        "recorded_at timestamp_ntz, broken_rule string")
+
+
+def stream_visit_diagnosis_dedup(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import dedup_stream, table_stream
+
+    sink, checkpoint = _stream_dirs(spark, "stream_dedup")
+    rows = table_stream(spark, table_path(base, "visit_diagnosis"), "visit_diagnosis", base_path=base)
+    return dedup_stream(spark, rows, sink, checkpoint)
+
+
+def stream_patient_balance(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.sources.tables import table_path
+    from pulsebook.streaming.streams import patient_balance_stream, table_stream
+
+    sink, checkpoint = _stream_dirs(spark, "stream_balance")
+    inv = table_stream(spark, table_path(base, "invoice"), "invoice", base_path=base)
+    out = patient_balance_stream(spark, inv, load_db(spark, base)["clinical_visit"], sink, checkpoint)
+    return cast_to(out, "patient_id bigint, invoices bigint, outstanding decimal(38,2)")

@@ -442,3 +442,28 @@ def stream_patient_balance(spark: SparkSession, base: str) -> DataFrame:
     inv = table_stream(spark, table_path(base, "invoice"), "invoice", base_path=base)
     out = patient_balance_stream(spark, inv, load_db(spark, base)["clinical_visit"], sink, checkpoint)
     return cast_to(out, "patient_id bigint, invoices bigint, outstanding decimal(38,2)")
+
+
+# -------------------------------------------------------------------- models
+
+
+def no_show_model(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.models import no_show_model as train
+    from pulsebook.session import work_dir
+
+    run = train(load_db(spark, base), model_dir=work_dir(spark, "no_show_model"))
+    return cast_to(run.scores, "visit_id bigint, no_show_probability double")
+
+
+def unpaid_invoice_model(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.models import unpaid_invoice_model as train
+    from pulsebook.session import work_dir
+
+    run = train(load_db(spark, base), model_dir=work_dir(spark, "unpaid_invoice_model"))
+    return cast_to(run.scores, "invoice_id bigint, unpaid_probability double")
+
+
+def patient_utilization_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.models import utilization_clusters
+
+    return cast_to(utilization_clusters(load_db(spark, base)), "patient_id bigint, cluster int")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -201,16 +201,119 @@ def _family_tables(families: set[str]) -> list[str]:
     return out
 
 
+def _row_rule_violations(df: DataFrame, table: str, families: set[str]) -> DataFrame | None:
+    rules = row_rules(table, families)
+    if not rules:
+        return None
+    keyed = df.select(row_key(df, spec(table).primary_key).alias("row_key"),
+                      broken_rules_expr(rules).alias("_broken"))
+    return keyed.where(F.size("_broken") > 0).select(
+        F.lit(table).alias("table_name"), F.explode("_broken").alias("rule"), "row_key")
+
+
+def _compare_text(df: DataFrame, cols: list[str]) -> Column:
+    """The compared value of ``cols`` as one canonical text: text parts lower-cased, other
+    parts in their text form, encoded as a JSON array so distinct tuples never collide.
+    Keys of every table share this one type, so all tables can be checked in one job."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = [F.lower(F.col(c)) if isinstance(types[c], T.StringType) else F.col(c).cast("string")
+             for c in cols]
+    return F.to_json(F.array(*parts))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out
+
+
+def _key_violations(db: Db, tables: list[str]) -> DataFrame | None:
+    """Row keys held (compared case-blind) by two or more rows, for all tables in one job.
+
+    The key text is the output, so rows are never joined back: (table, compared key, key
+    text) triples are counted with a partial aggregate, and a window over each compared key
+    sums the counts of its spellings.
+    """
+    parts = []
+    for t in tables:
+        df = db[t]
+        key = list(spec(t).primary_key)
+        present = F.lit(True)
+        for c in key:
+            present = present & F.col(c).isNotNull()
+        parts.append(df.where(present).select(F.lit(t).alias("table_name"), _compare_text(df, key).alias("_k"),
+                                              row_key(df, key).alias("row_key")))
+    if not parts:
+        return None
+    counted = _union_all(parts).groupBy("table_name", "_k", "row_key").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("table_name", "_k")
+    return (counted.withColumn("_total", F.sum("_n").over(w)).where(F.col("_total") > 1)
+            .select("table_name", F.lit("primary_key").alias("rule"), "row_key"))
+
+
+def _unique_violations(db: Db, tables: list[str]) -> DataFrame | None:
+    """Row keys of rows whose unique value (case-blind) is held by two or more rows. The
+    repeated values are found with one aggregate over all unique columns and joined back with
+    a semi join; on healthy data that set is tiny and is broadcast."""
+    parts = []
+    for t in tables:
+        df = db[t]
+        for c in spec(t).unique:
+            parts.append(df.where(F.col(c).isNotNull()).select(
+                F.lit(t).alias("table_name"), F.lit(f"unique:{c}").alias("rule"),
+                _compare_text(df, [c]).alias("_v"), row_key(df, spec(t).primary_key).alias("row_key")))
+    if not parts:
+        return None
+    keyed = _union_all(parts)
+    repeated = (keyed.groupBy("table_name", "rule", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").select("table_name", "rule", "_v"))
+    return keyed.join(repeated, ["table_name", "rule", "_v"], "left_semi").select("table_name", "rule", "row_key")
+
+
+def _reference_violations(db: Db, tables: list[str]) -> DataFrame | None:
+    """Child rows whose non-NULL reference matches no parent key: every reference of every
+    table in one anti join on (parent table, key)."""
+    names = set(db)
+    refs, parents = [], {}
+    for t in tables:
+        df = db[t]
+        for ref in spec(t).references:
+            if ref.parent not in names:
+                continue
+            refs.append(df.where(F.col(ref.column).isNotNull()).select(
+                F.lit(t).alias("table_name"), F.lit(f"foreign_key:{ref.column}").alias("rule"),
+                row_key(df, spec(t).primary_key).alias("row_key"),
+                F.lit(ref.parent).alias("_parent"), F.col(ref.column).cast("long").alias("_ref")))
+            parents[ref.parent] = ref.parent_column
+    if not refs:
+        return None
+    keys = _union_all([db[p].select(F.lit(p).alias("_parent"), F.col(k).cast("long").alias("_ref"))
+                       for p, k in parents.items()])
+    return _union_all(refs).join(keys, ["_parent", "_ref"], "left_anti").select("table_name", "rule", "row_key")
+
+
 def check(db: Db, families: Iterable[str], tables: Iterable[str] | None = None) -> DataFrame:
     """Violations of the given rule families over the given tables (default: all that have
-    such rules), one row per distinct (table_name, rule, row_key)."""
+    such rules), one row per distinct (table_name, rule, row_key).
+
+    Row-local rules cost one scan per table; key, unique and reference rules are each one
+    job over all tables together.
+    """
     fam = set(families)
     names = [t for t in (tables or _family_tables(fam)) if t in set(db)]
-    parts = [violations_of(flag_rules(db, t, fam), t) for t in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parts: list[DataFrame] = []
+    for t in names:
+        rows = _row_rule_violations(db[t], t, fam & ROW_FAMILIES)
+        if rows is not None:
+            parts.append(rows)
+    if "primary_key" in fam:
+        parts.append(_key_violations(db, names))
+    if "unique" in fam:
+        parts.append(_unique_violations(db, names))
+    if "foreign_key" in fam:
+        parts.append(_reference_violations(db, names))
+    return _union_all([p for p in parts if p is not None]).distinct()
 
 
 def integrity_audit(db: Db) -> DataFrame:

@@ -65,9 +65,9 @@ def identity_clusters(patient: DataFrame, max_rounds: int = 100) -> DataFrame:
                .select("patient_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
         if round_no % CHECKPOINT_EVERY == 0:
             new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
+        settled = (new.join(labels.withColumnRenamed("label", "_old"), "patient_id")
+                   .where(F.col("label") != F.col("_old")).isEmpty())
         labels = new
-        if changed == 0:
+        if settled:
             break
     return labels.select("patient_id", F.col("label").alias("cluster_id"))

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -64,17 +63,34 @@ def _positive_probability(pred: DataFrame) -> DataFrame:
     return pred.withColumn("_p", vector_to_array("probability")[1])
 
 
+def roc_auc(pred: DataFrame, score: str = "_p", label: str = "label", bins: int = 10_000) -> float | None:
+    """Area under the ROC curve from a histogram of scores: one grouped count of positives
+    and negatives per score bin (at most ``bins`` + 1 rows reach the driver), then the
+    trapezoid rule over the bins from the highest score down. Scores in one bin count as
+    tied, which shifts the area by at most the share of pairs sharing a bin."""
+    hist = (pred.groupBy(F.floor(F.col(score) * bins).alias("_bin"))
+            .agg(F.sum(F.col(label)).alias("pos"), F.sum(1 - F.col(label)).alias("neg"))
+            .collect())
+    pos = sum(r.pos for r in hist)
+    neg = sum(r.neg for r in hist)
+    if not pos or not neg:
+        return None
+    area, tp = 0.0, 0.0
+    for r in sorted(hist, key=lambda r: -r._bin):
+        area += r.neg * (tp + r.pos / 2.0)
+        tp += r.pos
+    return area / (pos * neg)
+
+
 def _holdout_metrics(model: PipelineModel, holdout: DataFrame) -> dict:
     if holdout.isEmpty():
         return {"holdout_rows": 0, "auc": None, "log_loss": None}
     pred = _positive_probability(model.transform(holdout))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(pred)
     eps = 1e-15
     p = F.least(F.greatest(F.col("_p"), F.lit(eps)), F.lit(1 - eps))
     ll = pred.agg(F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("ll"),
                   F.count(F.lit(1)).alias("n")).first()
-    return {"holdout_rows": ll["n"], "auc": auc, "log_loss": ll["ll"]}
+    return {"holdout_rows": ll["n"], "auc": roc_auc(pred), "log_loss": ll["ll"]}
 
 
 def _save(spark, model: PipelineModel, metrics: dict, model_dir: str | None) -> None:

@@ -1,7 +1,7 @@
 """The nightly reporting run: validate the raw tables, then compute every report and write
 each to its own folder, replacing the previous run's output whole.
 
-Layout under ``out_root``: ``load/`` holds the validated tables and ``load/_violations`` the
+Layout under ``out_root``: ``load/`` holds the validated tables and ``load/_audit`` the
 violation list; ``reports/<name>/`` holds each report; ``run_summary/`` holds the row count of
 every report. Re-running on the same input rewrites the same folders with the same rows.
 """

@@ -29,6 +29,7 @@ from pulsebook.functions import (
     month_label,
     norm_text,
 )
+from pulsebook.operators.sequences import next_row, previous_row, running_sum
 from pulsebook.plans.reports import _billing_rows, _monthly_billing, exact_mean
 from pulsebook.schema import PROCEDURE_CATEGORIES, spec
 
@@ -237,16 +238,17 @@ def _readings(db: Db) -> DataFrame:
 
 
 def bp_visit_deltas(db: Db) -> DataFrame:
-    """Change of each blood-pressure reading from the patient's previous reading."""
+    """Change of each blood-pressure reading from the patient's previous reading.
+
+    The previous reading is found per patient and day, then stitched across days, so a
+    patient with a very long history is not one task (:mod:`pulsebook.operators.sequences`).
+    """
     r = _readings(db).select("patient_id", "visit_id", "visit_start", "systolic_bp",
                              "diastolic_bp").distinct()
-    w = Window.partitionBy("patient_id").orderBy(
-        F.asc_nulls_first("visit_start"), F.asc_nulls_first("visit_id"),
-        F.asc_nulls_first("systolic_bp"), F.asc_nulls_first("diastolic_bp"))
-    out = (r.withColumn("delta_systolic",
-                        F.col("systolic_bp").cast("int") - F.lag("systolic_bp").over(w).cast("int"))
-           .withColumn("delta_diastolic",
-                       F.col("diastolic_bp").cast("int") - F.lag("diastolic_bp").over(w).cast("int")))
+    order = ["visit_start", "visit_id", "systolic_bp", "diastolic_bp"]
+    prev = previous_row(r, ["patient_id"], order, F.to_date("visit_start"), ["systolic_bp", "diastolic_bp"])
+    out = (prev.withColumn("delta_systolic", F.col("systolic_bp").cast("int") - F.col("prev_systolic_bp").cast("int"))
+           .withColumn("delta_diastolic", F.col("diastolic_bp").cast("int") - F.col("prev_diastolic_bp").cast("int")))
     return cast_to(out, "patient_id bigint, visit_id bigint, visit_start timestamp_ntz, "
                         "systolic_bp smallint, diastolic_bp smallint, delta_systolic int, "
                         "delta_diastolic int")
@@ -310,14 +312,15 @@ def return_visits_within_days(db: Db, days: float = 30) -> DataFrame:
     """Visits followed by another visit of the same patient within ``days``.
 
     Visits are first reduced to one row per (patient, start) holding the smallest visit id;
-    the window then finds the next start over those rows, and visits are joined back.
+    the next start is found over those rows (per patient and day, stitched across days), and
+    visits are joined back.
     """
     v = db["clinical_visit"].select("visit_id", "patient_id", "visit_start").distinct()
     starts = v.groupBy("patient_id", "visit_start").agg(F.min("visit_id").alias("_first_id"))
-    w = Window.partitionBy("patient_id").orderBy("visit_start")
-    nxt = starts.select("patient_id", "visit_start",
-                        F.lead("visit_start").over(w).alias("_next_start"),
-                        F.lead("_first_id").over(w).alias("next_visit_id"))
+    nxt = (next_row(starts, ["patient_id"], ["visit_start"], F.to_date("visit_start"),
+                    ["visit_start", "_first_id"], prefix="_next")
+           .select("patient_id", "visit_start", F.col("_nextvisit_start").alias("_next_start"),
+                   F.col("_next_first_id").alias("next_visit_id")))
     gap = days_between("visit_start", "_next_start")
     out = (v.join(nxt, ["patient_id", "visit_start"])
            .withColumn("days_to_return", gap)
@@ -328,14 +331,17 @@ def return_visits_within_days(db: Db, days: float = 30) -> DataFrame:
 
 def care_episodes(db: Db, gap_days: float = 90) -> DataFrame:
     """Episodes of care: a patient's visits split wherever the gap from the previous visit's
-    start exceeds ``gap_days``; equal starts never split."""
+    start exceeds ``gap_days``; equal starts never split.
+
+    Previous starts and the running episode count are computed per patient and day and
+    stitched across days, so no task holds a whole patient history.
+    """
     v = db["clinical_visit"].select("patient_id", "visit_id", "visit_start").distinct()
-    w = Window.partitionBy("patient_id").orderBy("visit_start")
-    prev = F.lag("visit_start").over(w)
-    flagged = v.withColumn(
+    order, day = ["visit_start", "visit_id"], F.to_date("visit_start")
+    prev = F.col("_prev_visit_start")
+    flagged = previous_row(v, ["patient_id"], order, day, ["visit_start"], prefix="_prev_").withColumn(
         "_new", F.when(prev.isNull() | (days_between(prev, F.col("visit_start")) > gap_days), 1).otherwise(0))
-    numbered = flagged.withColumn(
-        "episode_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    numbered = running_sum(flagged, ["patient_id"], order, day, "_new", "episode_no")
     out = (numbered.groupBy("patient_id", "episode_no")
            .agg(F.min("visit_start").alias("first_start"), F.max("visit_start").alias("last_start"),
                 F.count_distinct("visit_id").alias("visits")))

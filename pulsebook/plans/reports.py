@@ -5,7 +5,7 @@ Every report takes ``db``, a mapping from table name to ``DataFrame`` (see
 :class:`pulsebook.sources.tables.ClinicTables`), plus its parameters with the clinic's usual
 defaults, and returns a lazily planned ``DataFrame``. Nothing is collected: Catalyst plans
 each report as one query with partial aggregation, and adaptive execution picks broadcast or
-sort-merge joins from measured sizes, so the fixed reference tables (departments, providers,
+sort-merge joins from measured sizes, so the fixed lookup tables (departments, providers,
 diagnoses, the price list) are broadcast while visits, invoices and procedures shuffle on
 their keys.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -29,6 +30,6 @@ def test_matches_plain_windows(spark):
     ours = previous_row(df, ["k"], order, day, ["v"], prefix="p_")
     ours = next_row(ours, ["k"], order, day, ["t"], prefix="n_")
     ours = running_sum(ours, ["k"], order, day, "v", "s")
-    got = sorted(tuple(r) for r in ours.select("k", "id", "p_v", "n_t", "s").collect())
-    want = sorted(tuple(r) for r in plain.select("k", "id", "p", "n", "s").collect())
+    got = Counter(tuple(r) for r in ours.select("k", "id", "p_v", "n_t", "s").collect())
+    want = Counter(tuple(r) for r in plain.select("k", "id", "p", "n", "s").collect())
     assert got == want

@@ -92,5 +92,7 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], bucket: Column,
     offsets = totals.select(*key, "_bucket", F.sum("_total").over(
         across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     out = _attach(staged, offsets, key)
-    return (out.withColumn(out_col, F.col("_local") + F.coalesce(F.col("_before"), F.lit(0)))
-            .drop("_bucket", "_local", "_before"))
+    local, before = F.col("_local"), F.col("_before")
+    total = F.when(local.isNull() & before.isNull(), F.lit(None)).otherwise(
+        F.coalesce(local, F.lit(0)) + F.coalesce(before, F.lit(0)))
+    return out.withColumn(out_col, total).drop("_bucket", "_local", "_before")

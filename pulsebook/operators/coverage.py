@@ -8,17 +8,19 @@ handling) and the date range is a condition on that join.
 
 Overlap counting uses an event sweep instead of pairing periods: for each patient,
 overlapping pairs = all pairs - pairs where one period ends strictly before the other starts,
-and the latter is a running count of end events seen before each start event.
+and the latter is a running count of end events seen before each start event (computed per
+patient and year, stitched across years).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebook.functions import month_label
+from pulsebook.operators.sequences import running_sum
 
 Db = Mapping[str, DataFrame]
 
@@ -80,9 +82,7 @@ def overlapping_coverage(db: Db) -> DataFrame:
     events = (periods.select("patient_id", F.col("start_date").alias("_day"), F.lit(0).alias("_kind"))
               .unionByName(periods.where(F.col("end_date").isNotNull())
                            .select("patient_id", F.col("end_date").alias("_day"), F.lit(1).alias("_kind"))))
-    w = (Window.partitionBy("patient_id").orderBy("_day", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = events.withColumn("_ends_so_far", F.sum("_kind").over(w))
+    swept = running_sum(events, ["patient_id"], ["_day", "_kind"], F.year("_day"), "_kind", "_ends_so_far")
     disjoint = (swept.where(F.col("_kind") == 0).groupBy("patient_id")
                 .agg(F.sum("_ends_so_far").alias("_disjoint")))
     out = (n.join(disjoint, "patient_id")

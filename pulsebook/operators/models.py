@@ -24,10 +24,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebook.functions import age_in_years, norm_text, strict_iso_date
+from pulsebook.operators.sequences import previous_row, running_sum
 from pulsebook.plans.analytics import current_invoices, days_between, minutes_between
 from pulsebook.session import cut_lineage
 
@@ -115,12 +116,13 @@ def visit_features(db: Db) -> DataFrame:
              .agg(F.min(F.struct("visit_start", "patient_id", "department_id", "visit_type",
                                  "scheduled_start", "scheduled_end")).alias("_r"))
              .select("visit_id", "_r.*"))
-    starts = first.select("patient_id", "visit_start").distinct()
-    w = Window.partitionBy("patient_id").orderBy("visit_start")
-    history = starts.select(
-        "patient_id", "visit_start",
-        (F.row_number().over(w) - 1).cast("double").alias("prior_visits"),
-        F.coalesce(days_between(F.lag("visit_start").over(w), F.col("visit_start")), F.lit(-1.0))
+    starts = first.select("patient_id", "visit_start").distinct().withColumn("_one", F.lit(1))
+    day = F.to_date("visit_start")
+    history = running_sum(previous_row(starts, ["patient_id"], ["visit_start"], day, ["visit_start"]),
+                          ["patient_id"], ["visit_start"], day, "_one", "_seen")
+    history = history.select(
+        "patient_id", "visit_start", (F.col("_seen") - 1).cast("double").alias("prior_visits"),
+        F.coalesce(days_between(F.col("prev_visit_start"), F.col("visit_start")), F.lit(-1.0))
         .alias("days_since_prev"))
     people = (db["patient"].groupBy("patient_id")
               .agg(F.min(strict_iso_date("date_of_birth")).alias("_dob"),

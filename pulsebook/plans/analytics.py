@@ -333,16 +333,35 @@ def care_episodes(db: Db, gap_days: float = 90) -> DataFrame:
     """Episodes of care: a patient's visits split wherever the gap from the previous visit's
     start exceeds ``gap_days``; equal starts never split.
 
-    Previous starts and the running episode count are computed per patient and day and
-    stitched across days, so no task holds a whole patient history.
+    With a gap of a day or more, only the first visit of a calendar day can open an episode,
+    so visits are first reduced to one row per (patient, day) holding the day's first and last
+    start; the episode numbering is a running count over those day rows, and visits take the
+    number of their day. No window ever sees a patient's individual visits. Shorter gaps use
+    the general bucketed sequence operations.
     """
     v = db["clinical_visit"].select("patient_id", "visit_id", "visit_start").distinct()
-    order, day = ["visit_start", "visit_id"], F.to_date("visit_start")
-    prev = F.col("_prev_visit_start")
-    flagged = previous_row(v, ["patient_id"], order, day, ["visit_start"], prefix="_prev_").withColumn(
-        "_new", F.when(prev.isNull() | (days_between(prev, F.col("visit_start")) > gap_days), 1).otherwise(0))
-    numbered = running_sum(flagged, ["patient_id"], order, day, "_new", "episode_no")
-    out = (numbered.groupBy("patient_id", "episode_no")
+    day = F.to_date("visit_start")
+    if gap_days >= 1:
+        days = (v.groupBy("patient_id", day.alias("_day"))
+                .agg(F.min("visit_start").alias("_first"), F.max("visit_start").alias("_last")))
+        w = Window.partitionBy("patient_id").orderBy(F.col("_day").asc_nulls_first())
+        prev_last = F.lag("_last").over(w)
+        opens = F.when(prev_last.isNull() | (days_between(prev_last, F.col("_first")) > gap_days), 1).otherwise(0)
+        numbered = (days.withColumn("_new", opens)
+                    .withColumn("episode_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)))
+                    .select(F.col("patient_id").alias("_p"), F.col("_day").alias("_d"), "episode_no"))
+        dated = v.withColumn("_day", day)
+        rows = (dated.join(numbered, dated["patient_id"].eqNullSafe(numbered["_p"])
+                           & dated["_day"].eqNullSafe(numbered["_d"]))
+                .select("patient_id", "visit_id", "visit_start", "episode_no"))
+    else:
+        order = ["visit_start", "visit_id"]
+        prev = F.col("_prev_visit_start")
+        flagged = previous_row(v, ["patient_id"], order, day, ["visit_start"], prefix="_prev_").withColumn(
+            "_new", F.when(prev.isNull() | (days_between(prev, F.col("visit_start")) > gap_days), 1).otherwise(0))
+        rows = running_sum(flagged, ["patient_id"], order, day, "_new", "episode_no")
+    out = (rows.groupBy("patient_id", "episode_no")
            .agg(F.min("visit_start").alias("first_start"), F.max("visit_start").alias("last_start"),
                 F.count_distinct("visit_id").alias("visits")))
     return cast_to(out, "patient_id bigint, episode_no int, first_start timestamp_ntz, "

@@ -33,3 +33,21 @@ def test_matches_plain_windows(spark):
     got = Counter(tuple(r) for r in ours.select("k", "id", "p_v", "n_t", "s").collect())
     want = Counter(tuple(r) for r in plain.select("k", "id", "p", "n", "s").collect())
     assert got == want
+
+
+def test_care_episodes_short_and_long_gaps_agree_with_plain_windows(spark, sf001):
+    from pulsebook.plans import analytics
+    from pulsebook.sources.tables import load_db
+
+    db = load_db(spark, sf001)
+    v = db["clinical_visit"].select("patient_id", "visit_id", "visit_start").distinct()
+    w = Window.partitionBy("patient_id").orderBy("visit_start")
+    for gap in (90, 0.5):
+        prev = F.lag("visit_start").over(w)
+        gap_days = F.timestamp_diff("MICROSECOND", prev, F.col("visit_start")) / 86_400_000_000
+        plain = (v.withColumn("_new", F.when(prev.isNull() | (gap_days > gap), 1).otherwise(0))
+                 .withColumn("episode_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("patient_id", "episode_no")
+                 .agg(F.min("visit_start"), F.max("visit_start"), F.count_distinct("visit_id")))
+        got = analytics.care_episodes(db, gap_days=gap)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))

@@ -10,6 +10,7 @@ from pulsebook.functions.columns import (
     latest_version,
     month_label,
     norm_text,
+    ntz_literal,
     row_key,
     strict_iso_date,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "latest_version",
     "month_label",
     "norm_text",
+    "ntz_literal",
     "row_key",
     "strict_iso_date",
 ]

@@ -5,6 +5,7 @@ All helpers return JVM-side ``Column`` expressions, so they stay inside whole-st
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,18 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal. Built from text, so neither the Python process's nor the
+    session's time zone can shift it (a ``datetime`` literal would pass through an instant)."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def full_name(first: str | Column = "first_name", last: str | Column = "last_name") -> Column:
     """``first || ' ' || last``; NULL when either part is NULL (SQL CONCAT semantics)."""
     return F.concat(col(first), F.lit(" "), col(last))
@@ -103,5 +116,5 @@ def latest_version(df: DataFrame, key: str, order: Column, columns: list[str]) -
 
 def cast_to(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast ``df`` to an exact output schema given as DDL (``a bigint, b string``)."""
-    schema = T._parse_datatype_string(ddl)
+    schema = T.StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

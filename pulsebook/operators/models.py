@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsebook.functions import age_in_years, norm_text, strict_iso_date
+from pulsebook.functions import age_in_years, norm_text, ntz_literal, strict_iso_date
 from pulsebook.operators.sequences import previous_row, running_sum
 from pulsebook.plans.analytics import current_invoices, days_between, minutes_between
 from pulsebook.session import cut_lineage
@@ -157,7 +157,7 @@ def no_show_model(db: Db, cutoff=NO_SHOW_CUTOFF, model_dir: str | None = None) -
     feats = visit_features(db).join(outcome, "visit_id")
     labelled = (feats.where((F.col("_ns") + F.col("_ok")) == 1)
                 .withColumn("label", F.col("_ns").cast("double")))
-    cut = F.lit(_cutoff(cutoff)).cast("timestamp_ntz")
+    cut = ntz_literal(_cutoff(cutoff))
     train = labelled.where(F.col("visit_start") < cut)
     holdout = labelled.where(F.col("visit_start") >= cut)
     pipe = _pipeline(["visit_type", "department", "sex"],
@@ -208,7 +208,7 @@ def unpaid_invoice_model(db: Db, cutoff=NO_SHOW_CUTOFF, model_dir: str | None =
     label = (F.when((F.col("_status") == "OPEN") & (F.col("paid_amount") == 0), 1.0)
              .when(F.col("_status") == "PAID", 0.0))
     labelled = f.withColumn("label", label).where(F.col("label").isNotNull())
-    cut = F.lit(_cutoff(cutoff)).cast("timestamp_ntz")
+    cut = ntz_literal(_cutoff(cutoff))
     train = labelled.where(F.col("issued_at") < cut)
     holdout = labelled.where(F.col("issued_at") >= cut)
     pipe = _pipeline(["department", "visit_type"],

@@ -205,10 +205,10 @@ def _row_rule_violations(df: DataFrame, table: str, families: set[str]) -> DataF
     rules = row_rules(table, families)
     if not rules:
         return None
-    keyed = df.select(row_key(df, spec(table).primary_key).alias("row_key"),
-                      broken_rules_expr(rules).alias("_broken"))
-    return keyed.where(F.size("_broken") > 0).select(
-        F.lit(table).alias("table_name"), F.explode("_broken").alias("rule"), "row_key")
+    # Key text is built only for the (few) rows that break something.
+    flagged = df.withColumn("_broken", broken_rules_expr(rules)).where(F.size("_broken") > 0)
+    return flagged.select(F.lit(table).alias("table_name"), F.explode("_broken").alias("rule"),
+                          row_key(df, spec(table).primary_key).alias("row_key"))
 
 
 def _compare_text(df: DataFrame, cols: list[str]) -> Column:

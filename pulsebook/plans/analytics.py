@@ -28,6 +28,7 @@ from pulsebook.functions import (
     latest_version,
     month_label,
     norm_text,
+    ntz_literal,
 )
 from pulsebook.operators.sequences import next_row, previous_row, running_sum
 from pulsebook.plans.reports import _billing_rows, _monthly_billing, exact_mean
@@ -262,7 +263,7 @@ def patient_bp_slope(db: Db) -> DataFrame:
     """
     pts = (_readings(db).where(F.col("systolic_bp").isNotNull())
            .select("patient_id", "visit_id", "visit_start", "systolic_bp").distinct()
-           .withColumn("x", days_between(F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"),
+           .withColumn("x", days_between(ntz_literal(dt.datetime(1970, 1, 1)),
                                          F.col("visit_start")))
            .withColumn("y", F.col("systolic_bp").cast("double")))
     g = (pts.groupBy("patient_id")

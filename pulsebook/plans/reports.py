@@ -21,7 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsebook.functions import age_in_years, cast_to, full_name, month_label, strict_iso_date
+from pulsebook.functions import age_in_years, cast_to, full_name, month_label, ntz_literal, strict_iso_date
 
 Db = Mapping[str, DataFrame]
 
@@ -88,8 +88,7 @@ def monthly_department_revenue(db: Db, start_date="2025-06-01", end_date="2026-0
     The range filter is pushed into the visit scan."""
     lo = _as_date(start_date)
     hi = _as_date(end_date) + dt.timedelta(days=1)
-    lo_ts = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
-    hi_ts = F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz")
+    lo_ts, hi_ts = ntz_literal(lo), ntz_literal(hi)
     v = db["clinical_visit"].where((F.col("visit_start") >= lo_ts) & (F.col("visit_start") < hi_ts))
     return _monthly_billing(_billing_rows(db, v))
 

@@ -26,7 +26,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.functions import current_invoice_order, month_label
+from pulsebook.functions import current_invoice_order, month_label, ntz_literal
 from pulsebook.operators.validate import broken_rules_expr, row_rules
 from pulsebook.schema import spec
 
@@ -36,13 +36,13 @@ EPOCH = dt.datetime(1970, 1, 1)
 def wall_clock_instant(c: str | Column) -> Column:
     """A zone-less timestamp as the instant with the same wall clock in UTC."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), col))
 
 
 def instant_wall_clock(c: str | Column) -> Column:
     """Inverse of :func:`wall_clock_instant`."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ntz_literal(EPOCH))
 
 
 def table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None,

@@ -202,3 +202,20 @@ def test_primary_key_repeats_and_composite_text_case(spark):
         ("primary_key", "1|1|AB|2024-01-01"), ("primary_key", "1|1|ab|2024-01-01")}
     assert _rules(db, {"primary_key"}, "invoice") == {("primary_key", "1")}
     assert ("not_null:member_id", "1|2||2024-01-01") in _rules(db, {"not_null"}, "insurance_coverage")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from tests.seed import seed_db
+
+    db = seed_db(spark)
+    runs = []
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            runs.append((sorted(reports.department_monthly_billing(db).collect()),
+                         sorted(reports.monthly_department_revenue(db, "2025-06-05", "2025-11-20").collect()),
+                         sorted(map(tuple, reports.top_billed_visits(db).collect()))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert runs[0] == runs[1] == runs[2]

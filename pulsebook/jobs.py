@@ -467,3 +467,152 @@ def patient_utilization_clusters(spark: SparkSession, base: str) -> DataFrame:
     from pulsebook.operators.models import utilization_clusters
 
     return cast_to(utilization_clusters(load_db(spark, base)), "patient_id bigint, cluster int")
+
+
+# ------------------------------------------------------------ building blocks
+
+
+def _block(name: str, spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.plans import building_blocks
+
+    return getattr(building_blocks, name)(load_db(spark, base))
+
+
+def project_alias(spark: SparkSession, base: str) -> DataFrame:
+    return _block("project_alias", spark, base)
+
+
+def filter_compare(spark: SparkSession, base: str) -> DataFrame:
+    return _block("filter_compare", spark, base)
+
+
+def filter_in(spark: SparkSession, base: str) -> DataFrame:
+    return _block("filter_in", spark, base)
+
+
+def filter_between(spark: SparkSession, base: str) -> DataFrame:
+    return _block("filter_between", spark, base)
+
+
+def filter_like(spark: SparkSession, base: str) -> DataFrame:
+    return _block("filter_like", spark, base)
+
+
+def filter_null(spark: SparkSession, base: str) -> DataFrame:
+    return _block("filter_null", spark, base)
+
+
+def case_bands(spark: SparkSession, base: str) -> DataFrame:
+    return _block("case_bands", spark, base)
+
+
+def case_text_or_number(spark: SparkSession, base: str) -> DataFrame:
+    return _block("case_text_or_number", spark, base)
+
+
+def derived_table(spark: SparkSession, base: str) -> DataFrame:
+    return _block("derived_table", spark, base)
+
+
+def join_inner(spark: SparkSession, base: str) -> DataFrame:
+    return _block("join_inner", spark, base)
+
+
+def join_multiway(spark: SparkSession, base: str) -> DataFrame:
+    return _block("join_multiway", spark, base)
+
+
+def join_left(spark: SparkSession, base: str) -> DataFrame:
+    return _block("join_left", spark, base)
+
+
+def join_left_chain(spark: SparkSession, base: str) -> DataFrame:
+    return _block("join_left_chain", spark, base)
+
+
+def join_preaggregated(spark: SparkSession, base: str) -> DataFrame:
+    return _block("join_preaggregated", spark, base)
+
+
+def subquery_scalar(spark: SparkSession, base: str) -> DataFrame:
+    return _block("subquery_scalar", spark, base)
+
+
+def subquery_correlated_max(spark: SparkSession, base: str) -> DataFrame:
+    return _block("subquery_correlated_max", spark, base)
+
+
+def subquery_correlated_sum(spark: SparkSession, base: str) -> DataFrame:
+    return _block("subquery_correlated_sum", spark, base)
+
+
+def group_by_columns(spark: SparkSession, base: str) -> DataFrame:
+    return _block("group_by_columns", spark, base)
+
+
+def group_by_expression(spark: SparkSession, base: str) -> DataFrame:
+    return _block("group_by_expression", spark, base)
+
+
+def agg_sum(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_sum", spark, base)
+
+
+def agg_count(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_count", spark, base)
+
+
+def agg_count_distinct(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_count_distinct", spark, base)
+
+
+def agg_avg(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_avg", spark, base)
+
+
+def agg_max(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_max", spark, base)
+
+
+def agg_global(spark: SparkSession, base: str) -> DataFrame:
+    return _block("agg_global", spark, base)
+
+
+def having_aggregate(spark: SparkSession, base: str) -> DataFrame:
+    return _block("having_aggregate", spark, base)
+
+
+def having_alias(spark: SparkSession, base: str) -> DataFrame:
+    return _block("having_alias", spark, base)
+
+
+def window_rank(spark: SparkSession, base: str) -> DataFrame:
+    return _block("window_rank", spark, base)
+
+
+def sort_multi_key(spark: SparkSession, base: str) -> DataFrame:
+    return _block("sort_multi_key", spark, base)
+
+
+def top_k_per_group(spark: SparkSession, base: str) -> DataFrame:
+    return _block("top_k_per_group", spark, base)
+
+
+def fn_concat(spark: SparkSession, base: str) -> DataFrame:
+    return _block("fn_concat", spark, base)
+
+
+def fn_month_label(spark: SparkSession, base: str) -> DataFrame:
+    return _block("fn_month_label", spark, base)
+
+
+def fn_round(spark: SparkSession, base: str) -> DataFrame:
+    return _block("fn_round", spark, base)
+
+
+def fn_coalesce(spark: SparkSession, base: str) -> DataFrame:
+    return _block("fn_coalesce", spark, base)
+
+
+def fn_money_subtract(spark: SparkSession, base: str) -> DataFrame:
+    return _block("fn_money_subtract", spark, base)

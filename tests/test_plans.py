@@ -14,7 +14,8 @@ REPORTS = ["department_monthly_billing", "patient_bp_trend", "department_revenue
            "above_average_procedures", "latest_diagnosis", "top_billed_visits", "patient_outstanding_correlated",
            "patient_outstanding", "monthly_department_revenue", "patient_ages", "integrity_audit",
            "billing_rollup", "receivables_aging", "coverage_at_visit", "care_episodes", "visit_length_percentiles",
-           "overlapping_coverage", "diagnosis_pairs", "procedure_mix_by_department"]
+           "overlapping_coverage", "diagnosis_pairs", "procedure_mix_by_department",
+           "subquery_correlated_sum", "top_k_per_group", "join_left_chain", "window_rank"]
 
 
 def plan_text(df) -> str:
@@ -48,3 +49,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_correlated_balance_is_decorrelated(spark, sf001):
     text = plan_text(jobs.patient_outstanding_correlated(spark, sf001))
     assert "Subquery" not in text.split("== Physical Plan ==")[-1].split("\n\n")[0]
+
+
+def test_correlated_sum_block_is_a_join(spark, sf001):
+    text = plan_text(jobs.subquery_correlated_sum(spark, sf001))
+    assert "Join" in text

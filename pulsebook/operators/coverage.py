@@ -63,10 +63,14 @@ def uncovered_visits(db: Db) -> DataFrame:
     j = _in_force(visits, db["insurance_coverage"])
     per_row = (j.groupBy("visit_id", "patient_id", "department_id", "visit_start")
                .agg(F.count_if(F.col("_c_patient").isNotNull()).alias("_cover")))
-    g = (per_row.groupBy("department_id", month_label("visit_start").alias("visit_month"))
-         .agg(F.count_distinct("visit_id").alias("visits"),
-              F.count_distinct(F.when(F.col("_cover") == 0, F.col("visit_id"))).alias("uncovered")))
-    return g.withColumn("uncovered_share", F.col("uncovered") / F.col("visits"))
+    # One row per (department, month, visit): uncovered when any of its rows is.
+    per_visit = (per_row.groupBy("department_id", month_label("visit_start").alias("visit_month"), "visit_id")
+                 .agg(F.max((F.col("_cover") == 0).cast("int")).alias("_uncovered")))
+    g = (per_visit.groupBy("department_id", "visit_month")
+         .agg(F.count("visit_id").alias("visits"),
+              F.sum(F.when(F.col("visit_id").isNotNull(), F.col("_uncovered"))).alias("uncovered")))
+    return g.withColumn("uncovered", F.coalesce("uncovered", F.lit(0))).withColumn(
+        "uncovered_share", F.try_divide(F.col("uncovered").cast("double"), F.col("visits")))
 
 
 def overlapping_coverage(db: Db) -> DataFrame:

@@ -206,16 +206,24 @@ def provider_monthly_workload(db: Db) -> DataFrame:
 
 
 def visit_status_rates(db: Db) -> DataFrame:
-    """No-show and cancellation rates per department and visit month."""
+    """No-show and cancellation rates per department and visit month.
+
+    Visits are first reduced to one row per (department, month, visit) carrying whether any of
+    its rows is a no-show or a cancellation, then counted; the conditional distinct counts
+    never multiply the input rows.
+    """
     status = norm_text("visit_status")
-    g = (db["clinical_visit"]
-         .groupBy("department_id", month_label("visit_start").alias("visit_month"))
-         .agg(F.count_distinct("visit_id").alias("visits"),
-              F.count_distinct(F.when(status == "NO_SHOW", F.col("visit_id"))).alias("_ns"),
-              F.count_distinct(F.when(status == "CANCELLED", F.col("visit_id"))).alias("_cx")))
+    per_visit = (db["clinical_visit"]
+                 .groupBy("department_id", month_label("visit_start").alias("visit_month"), "visit_id")
+                 .agg(F.max((status == "NO_SHOW").cast("int")).alias("_ns"),
+                      F.max((status == "CANCELLED").cast("int")).alias("_cx")))
+    g = (per_visit.groupBy("department_id", "visit_month")
+         .agg(F.count("visit_id").alias("visits"),
+              F.sum(F.when(F.col("visit_id").isNotNull(), F.coalesce("_ns", F.lit(0)))).alias("_ns"),
+              F.sum(F.when(F.col("visit_id").isNotNull(), F.coalesce("_cx", F.lit(0)))).alias("_cx")))
     out = g.select("department_id", "visit_month", "visits",
-                   (F.col("_ns") / F.col("visits")).alias("no_show_rate"),
-                   (F.col("_cx") / F.col("visits")).alias("cancel_rate"))
+                   F.try_divide(F.col("_ns").cast("double"), F.col("visits")).alias("no_show_rate"),
+                   F.try_divide(F.col("_cx").cast("double"), F.col("visits")).alias("cancel_rate"))
     return cast_to(out, "department_id bigint, visit_month string, visits bigint, "
                         "no_show_rate double, cancel_rate double")
 

@@ -173,3 +173,12 @@ def test_defaults_stamp_one_load_time(spark, sf001):
     stamps = filled.select("recorded_at").distinct().collect()
     assert [r.recorded_at for r in stamps] == [now]
     assert filled.where("diagnosis_role IS NULL").count() == batch.where("diagnosis_role IS NULL").count()
+
+
+def test_assign_keys_with_one_hot_start_time(spark):
+    start = dt.datetime(2025, 1, 1, 9, 0)
+    rows = [(i, start, i % 7) for i in range(500, 0, -1)]
+    batch = spark.createDataFrame(rows, "source_visit_id long, visit_start timestamp_ntz, patient_id long")
+    keyed = assign_keys(batch.repartition(9), "visit_id", ["visit_start", "source_visit_id"], 0, partitions=4)
+    got = sorted((r.visit_id, r.source_visit_id) for r in keyed.collect())
+    assert got == [(i, i) for i in range(1, 501)]

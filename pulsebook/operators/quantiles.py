@@ -3,8 +3,8 @@ frequent items.
 
 Exact nearest-rank percentiles never gather a group's values in one place: lengths are first
 counted per (group, length) — a partial aggregate that collapses repeats map-side — and a
-running count over those distinct lengths finds the first length whose cumulative count
-reaches ``ceil(p * n)``.
+running count over those distinct lengths (bucketed by whole minutes and stitched across
+buckets) finds the first length whose cumulative count reaches ``ceil(p * n)``.
 
 The approximate variants use Spark's mergeable sketches (``percentile_approx``,
 ``approx_count_distinct``), which run in one pass with bounded memory per group.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebook.functions import month_label, norm_text
+from pulsebook.operators.sequences import running_sum
 from pulsebook.plans.analytics import minutes_between
 
 Db = Mapping[str, DataFrame]
@@ -32,14 +33,21 @@ def visit_lengths(visits: DataFrame) -> DataFrame:
 
 
 def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
-                             probabilities: Sequence[float], names: Sequence[str]) -> DataFrame:
+                             probabilities: Sequence[float], names: Sequence[str],
+                             bucket_width: float = 1.0) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``group`` (NULL groups kept), plus the
-    group size as ``n``."""
+    group size as ``n``.
+
+    Values are counted per (group, value) first; the running count over the sorted distinct
+    values is computed per (group, value bucket of ``bucket_width``) and stitched across
+    buckets (:func:`pulsebook.operators.sequences.running_sum`), so no task sees a whole
+    group's distinct values.
+    """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_total = Window.partitionBy(group)
-    w_run = w_total.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counts.withColumn("_n", F.sum("_c").over(w_total))
-           .withColumn("_cum", F.sum("_c").over(w_run)))
+    totals = counts.groupBy(group).agg(F.sum("_c").alias("_n")).withColumnRenamed(group, "_g")
+    bucket = F.floor(F.col(value) / F.lit(bucket_width))
+    cum = running_sum(counts, [group], [value], bucket, "_c", "_cum")
+    cum = cum.join(totals, cum[group].eqNullSafe(totals["_g"])).drop("_g")
     picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col(value))).alias(name)
              for p, name in zip(probabilities, names)]
     return cum.groupBy(group).agg(F.max("_n").alias("n"), *picks)

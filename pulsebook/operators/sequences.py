@@ -96,3 +96,35 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], bucket: Column,
     total = F.when(local.isNull() & before.isNull(), F.lit(None)).otherwise(
         F.coalesce(local, F.lit(0)) + F.coalesce(before, F.lit(0)))
     return out.withColumn(out_col, total).drop("_bucket", "_local", "_before")
+
+
+def rank_descending(df: DataFrame, key: list[str], value: str, bucket_width: float,
+                    out_col: str = "rank") -> DataFrame:
+    """Add ``out_col``: SQL ``RANK()`` of ``value`` descending within ``key`` — one plus the
+    number of the key's rows with a strictly greater value, ties sharing a rank.
+
+    Rows are counted per (key, value) first; a running count over the distinct values, in
+    descending order and bucketed by ``bucket_width``, gives each value's rank, which is
+    joined back. No task sees all rows of a key. NULL values rank after all others.
+    """
+    counts = (df.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_desc", -F.col(value)))
+    bucket = F.floor(F.col("_desc") / F.lit(bucket_width))
+    ranked = running_sum(counts.where(F.col(value).isNotNull()), key, ["_desc"], bucket, "_c", "_through")
+    ranked = ranked.select(*key, value, (F.col("_through") - F.col("_c") + 1).alias(out_col))
+    non_null = df.groupBy(*key).agg(F.count(value).alias("_nn"))
+    non_null = non_null.select(*[F.col(k).alias(f"_n_{k}") for k in key], "_nn")
+    nulls = counts.where(F.col(value).isNull())
+    on = F.lit(True)
+    for k in key:
+        on = on & nulls[k].eqNullSafe(non_null[f"_n_{k}"])
+    with_null_rank = nulls.join(non_null, on).select(*key, value, (F.col("_nn") + 1).alias(out_col))
+    ranks = ranked.unionByName(with_null_rank)
+    cond = F.lit(True)
+    renamed = ranks.select(*[F.col(k).alias(f"_k_{k}") for k in key], F.col(value).alias("_k_value"), out_col)
+    for k in key:
+        cond = cond & df[k].eqNullSafe(renamed[f"_k_{k}"])
+    cond = cond & df[value].eqNullSafe(renamed["_k_value"])
+    return (df.join(renamed, cond, "left")
+            .drop("_k_value", *[f"_k_{k}" for k in key])
+            .withColumn(out_col, F.col(out_col).cast("int")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebook.functions import cast_to, full_name, month_label
+from pulsebook.operators.sequences import rank_descending
 from pulsebook.plans.reports import exact_mean
 from pulsebook.schema import PROVIDER_ROLES
 
@@ -239,10 +240,13 @@ def _invoice_months(db: Db) -> DataFrame:
 
 
 def window_rank(db: Db) -> DataFrame:
-    """Every invoice ranked by total within its visit month; ties share a rank and leave gaps."""
-    w = Window.partitionBy("visit_month").orderBy(F.desc("total_amount"))
-    return _invoice_months(db).select("visit_month", "invoice_id", "total_amount",
-                                      F.rank().over(w).alias("bill_rank"))
+    """Every invoice ranked by total within its visit month; ties share a rank and leave gaps.
+
+    Equal to ``rank() OVER (PARTITION BY month ORDER BY total DESC)``, but computed from
+    per-(month, total) counts so a month is never sorted in one task.
+    """
+    rows = _invoice_months(db).select("visit_month", "invoice_id", "total_amount")
+    return rank_descending(rows, ["visit_month"], "total_amount", bucket_width=100, out_col="bill_rank")
 
 
 def sort_multi_key(db: Db) -> DataFrame:

@@ -51,3 +51,17 @@ def test_care_episodes_short_and_long_gaps_agree_with_plain_windows(spark, sf001
                  .agg(F.min("visit_start"), F.max("visit_start"), F.count_distinct("visit_id")))
         got = analytics.care_episodes(db, gap_days=gap)
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_rank_descending_matches_sql_rank(spark):
+    from pulsebook.operators.sequences import rank_descending
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), i, rnd.choice([None, 1.5, 2.0, 2.0, 7.25, 300.0, -4.0]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, id long, v double")
+    w = Window.partitionBy("k").orderBy(F.desc_nulls_last("v"))
+    plain = df.withColumn("r", F.rank().over(w))
+    ours = rank_descending(df, ["k"], "v", bucket_width=1.0, out_col="r")
+    assert Counter(map(tuple, ours.select("k", "id", "v", "r").collect())) == \
+        Counter(map(tuple, plain.select("k", "id", "v", "r").collect()))

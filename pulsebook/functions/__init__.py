@@ -6,7 +6,7 @@ from pulsebook.functions.columns import (
     compare_key,
     current_invoice_order,
     full_name,
-    key_part_text,
+    key_part_sql,
     latest_version,
     month_label,
     norm_text,
@@ -21,7 +21,7 @@ __all__ = [
     "compare_key",
     "current_invoice_order",
     "full_name",
-    "key_part_text",
+    "key_part_sql",
     "latest_version",
     "month_label",
     "norm_text",

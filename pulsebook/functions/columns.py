@@ -59,20 +59,23 @@ def norm_text(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 
 
-def key_part_text(c: Column, dtype: T.DataType) -> Column:
-    """One key value as text: dates ``yyyy-MM-dd``, timestamps ``yyyy-MM-dd HH:mm:ss[.f]``, NULL as ''."""
-    if isinstance(dtype, T.DateType):
-        txt = F.date_format(c, "yyyy-MM-dd")
-    else:
-        txt = c.cast("string")
-    return F.coalesce(txt, F.lit(""))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def key_part_sql(name: str, dtype: T.DataType) -> str:
+    """SQL text of one key value: dates ``yyyy-MM-dd``, timestamps ``yyyy-MM-dd HH:mm:ss[.f]``,
+    numbers and text as they are, NULL as ''."""
+    c = _quoted(name)
+    txt = f"date_format({c}, 'yyyy-MM-dd')" if isinstance(dtype, T.DateType) else f"CAST({c} AS STRING)"
+    return f"coalesce({txt}, '')"
 
 
 def row_key(df: DataFrame, key: Iterable[str]) -> Column:
-    """The declared key of each row as text, parts joined by '|'."""
+    """The declared key of each row as text, parts joined by '|' (built as one expression)."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [key_part_text(F.col(k), types[k]) for k in key]
-    return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
+    parts = [key_part_sql(k, types[k]) for k in key]
+    return F.expr(parts[0] if len(parts) == 1 else f"concat_ws('|', {', '.join(parts)})")
 
 
 def compare_key(df: DataFrame, cols: Iterable[str]) -> list[Column]:

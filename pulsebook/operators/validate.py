@@ -216,9 +216,9 @@ def _compare_text(df: DataFrame, cols: list[str]) -> Column:
     parts in their text form, encoded as a JSON array so distinct tuples never collide.
     Keys of every table share this one type, so all tables can be checked in one job."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.lower(F.col(c)) if isinstance(types[c], T.StringType) else F.col(c).cast("string")
+    parts = [f"lower(`{c}`)" if isinstance(types[c], T.StringType) else f"CAST(`{c}` AS STRING)"
              for c in cols]
-    return F.to_json(F.array(*parts))
+    return F.expr(f"to_json(array({', '.join(parts)}))")
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

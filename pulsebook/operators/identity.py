@@ -6,8 +6,9 @@ trimmed) or a match key, through chains of any length.
 
 Clusters are connected components found by label propagation over a bipartite graph of
 registrations and the contact tokens they hold. Each round is two grouped ``min``
-aggregations (partial, so a token shared by a huge number of rows never sits in one task)
-and two joins; lineage is cut with a checkpoint every few rounds, and rounds stop when no
+aggregations (partial, so a token shared by a huge number of rows never sits in one task),
+two joins and a pointer-jumping join (each id takes its label's label, so chains shorten
+geometrically); lineage is cut with a checkpoint every few rounds, and rounds stop when no
 label changes. No pair of registrations is ever materialised.
 """
 
@@ -63,6 +64,11 @@ def identity_clusters(patient: DataFrame, max_rounds: int = 100) -> DataFrame:
                    .groupBy("patient_id").agg(F.min("tlabel").alias("offer")))
         new = (labels.join(offered, "patient_id", "left")
                .select("patient_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # Pointer jumping: adopt the label of one's label, so long chains settle in about
+        # log(length) rounds instead of one round per link.
+        hop = new.select(F.col("patient_id").alias("label"), F.col("label").alias("_hop"))
+        new = (new.join(hop, "label", "left")
+               .select("patient_id", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         if round_no % CHECKPOINT_EVERY == 0:
             new = cut_lineage(new)
         settled = (new.join(labels.withColumnRenamed("label", "_old"), "patient_id")

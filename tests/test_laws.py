@@ -175,3 +175,18 @@ def test_stream_dedup_across_batches(spark, sf001):
     out = streams.dedup_stream(spark, stream, f"{work}/sink", f"{work}/cp")
     assert Counter(map(tuple, out.collect())) == Counter(map(tuple, rows.distinct().collect()))
     assert os.path.isdir(f"{work}/cp")
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up registrations: registration i has one row with phone i and one with phone i + 1,
+    # so 300 registrations form one chain; a separate pair shares an e-mail address.
+    rows = []
+    for i in range(1, 301):
+        rows += [(i, f"First{i}", f"Last{i}", None, f"555-{i}", None),
+                 (i, f"First{i}", f"Last{i}", None, f"555-{i + 1}", None)]
+    rows += [(1001, "A", "B", None, None, "x@example.org"), (1002, "C", "D", None, None, " X@example.org ")]
+    patient = spark.createDataFrame(rows, "patient_id long, first_name string, last_name string, "
+                                          "date_of_birth string, phone string, email string")
+    got = {r.patient_id: r.cluster_id for r in identity.identity_clusters(patient).collect()}
+    assert got == _union_find_clusters(rows)
+    assert {got[i] for i in range(1, 301)} == {1} and got[1002] == 1001

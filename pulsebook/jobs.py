@@ -616,3 +616,14 @@ def fn_coalesce(spark: SparkSession, base: str) -> DataFrame:
 
 def fn_money_subtract(spark: SparkSession, base: str) -> DataFrame:
     return _block("fn_money_subtract", spark, base)
+
+
+# ------------------------------------------------------- line-level billing audit
+
+
+def billed_unperformed_procedures(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("billed_unperformed_procedures", spark, base)
+
+
+def unbilled_procedures(spark: SparkSession, base: str) -> DataFrame:
+    return _analytics("unbilled_procedures", spark, base)

@@ -402,3 +402,38 @@ def department_daily_census(db: Db) -> DataFrame:
     w = Window.partitionBy("department_id").orderBy(day_no).rangeBetween(-6, 0)
     out = daily.withColumn("rolling_7d_visits", F.sum("visits").over(w))
     return cast_to(out, "department_id bigint, visit_date date, visits bigint, rolling_7d_visits bigint")
+
+
+# ------------------------------------------------------------ line-level billing audit
+
+
+def billed_unperformed_procedures(db: Db) -> DataFrame:
+    """Invoice lines that bill a procedure no procedure row of the invoice's visit records.
+
+    Lines are tied to visits through their invoice (each distinct invoice/visit pair), then
+    anti-joined to the performed (visit, procedure) pairs; lines without a procedure or whose
+    invoice is unknown are not judged.
+    """
+    inv = db["invoice"].select("invoice_id", "visit_id").distinct()
+    lines = (db["invoice_line"].where(F.col("procedure_id").isNotNull())
+             .select("invoice_line_id", "invoice_id", "procedure_id", "quantity", "unit_price")
+             .join(inv, "invoice_id"))
+    performed = db["visit_procedure"].select("visit_id", "procedure_id").distinct()
+    out = lines.join(performed, ["visit_id", "procedure_id"], "left_anti").distinct()
+    return cast_to(out, "invoice_line_id bigint, invoice_id bigint, visit_id bigint, procedure_id bigint, "
+                        "quantity int, unit_price decimal(10,2)")
+
+
+def unbilled_procedures(db: Db) -> DataFrame:
+    """Procedures performed on invoiced visits that no line of the visit's invoices bills:
+    line-level revenue leakage. One row per distinct performed (visit, procedure, time)."""
+    inv = db["invoice"].select("invoice_id", "visit_id").distinct()
+    billed = (db["invoice_line"].where(F.col("procedure_id").isNotNull())
+              .select("invoice_id", "procedure_id").join(inv, "invoice_id")
+              .select("visit_id", "procedure_id").distinct())
+    invoiced = inv.select("visit_id").distinct()
+    performed = (db["visit_procedure"].select("visit_id", "procedure_id", "performed_at", "quantity", "unit_price")
+                 .join(invoiced, "visit_id", "left_semi"))
+    out = performed.join(billed, ["visit_id", "procedure_id"], "left_anti").distinct()
+    return cast_to(out, "visit_id bigint, procedure_id bigint, performed_at timestamp_ntz, quantity int, "
+                        "unit_price decimal(10,2)")

@@ -190,3 +190,21 @@ def test_identity_clusters_on_a_long_chain(spark):
     got = {r.patient_id: r.cluster_id for r in identity.identity_clusters(patient).collect()}
     assert got == _union_find_clusters(rows)
     assert {got[i] for i in range(1, 301)} == {1} and got[1002] == 1001
+
+
+def test_saved_model_reloads_and_reproduces_scores(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    db = load_db(spark, sf001)
+    model_dir = tempfile.mkdtemp(prefix="model-")
+    run = models.unpaid_invoice_model(db, model_dir=model_dir)
+    m = run.metrics
+    assert m["holdout_rows"] > 0 and 0.0 <= m["auc"] <= 1.0 and math.isfinite(m["log_loss"])
+    metrics = {r.metric: r.value for r in spark.read.json(f"{model_dir}/metrics").collect()}
+    assert metrics["holdout_rows"] == m["holdout_rows"]
+    reloaded = PipelineModel.load(f"{model_dir}/model")
+    again = (reloaded.transform(models.invoice_features(db).where("_status = 'OPEN' AND issued_at >= '2025-07-01'"))
+             .select("invoice_id", models.vector_to_array("probability")[1].alias("p")))
+    ours = {r.invoice_id: r.unpaid_probability for r in run.scores.collect()}
+    theirs = {r.invoice_id: r.p for r in again.collect()}
+    assert ours.keys() == theirs.keys() and all(abs(ours[k] - theirs[k]) < 1e-12 for k in ours)

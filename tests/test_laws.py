@@ -208,3 +208,19 @@ def test_saved_model_reloads_and_reproduces_scores(spark, sf001):
     ours = {r.invoice_id: r.unpaid_probability for r in run.scores.collect()}
     theirs = {r.invoice_id: r.p for r in again.collect()}
     assert ours.keys() == theirs.keys() and all(abs(ours[k] - theirs[k]) < 1e-12 for k in ours)
+
+
+def test_streamed_billing_survives_restart_and_late_months(spark, sf001):
+    from pulsebook.plans import reports
+
+    db = load_db(spark, sf001)
+    src = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="billing-")
+    inv = db["invoice"]
+    inv.where("issued_at >= '2024-06-01'").write.parquet(f"{src}/a")
+    args = (db, f"{work}/sink", f"{work}/cp")
+    streams.department_billing_stream(spark, streams.table_stream(spark, f"{src}/*", "invoice"), *args)
+    inv.where("NOT (issued_at >= '2024-06-01') OR issued_at IS NULL").write.parquet(f"{src}/b")  # earlier months, late
+    out = streams.department_billing_stream(spark, streams.table_stream(spark, f"{src}/*", "invoice"), *args)
+    want = reports.department_monthly_billing(db)
+    assert Counter(map(tuple, out.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))

@@ -412,7 +412,7 @@ def billed_unperformed_procedures(db: Db) -> DataFrame:
 
     Lines are tied to visits through their invoice (each distinct invoice/visit pair), then
     anti-joined to the performed (visit, procedure) pairs; lines without a procedure or whose
-    invoice is unknown are not judged.
+    invoice is unknown are not checked.
     """
     inv = db["invoice"].select("invoice_id", "visit_id").distinct()
     lines = (db["invoice_line"].where(F.col("procedure_id").isNotNull())

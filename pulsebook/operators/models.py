@@ -154,7 +154,8 @@ def no_show_model(db: Db, cutoff=NO_SHOW_CUTOFF, model_dir: str | None = None) -
                .agg(F.max((status == "NO_SHOW").cast("int")).alias("_ns"),
                     F.max((status == "COMPLETED").cast("int")).alias("_ok"),
                     F.max((status == "BOOKED").cast("int")).alias("_booked")))
-    feats = visit_features(db).join(outcome, "visit_id")
+    # Materialised once: the fits, the holdout and the scoring each read it.
+    feats = cut_lineage(visit_features(db).join(outcome, "visit_id"))
     labelled = (feats.where((F.col("_ns") + F.col("_ok")) == 1)
                 .withColumn("label", F.col("_ns").cast("double")))
     cut = ntz_literal(_cutoff(cutoff))
@@ -204,7 +205,7 @@ def unpaid_invoice_model(db: Db, cutoff=NO_SHOW_CUTOFF, model_dir: str | None =
     """Train on settled invoices issued before ``cutoff`` (1: still OPEN and unpaid, 0: PAID),
     evaluate on later settled ones, and score open invoices issued from ``cutoff`` on.
     Payment fields and status are labels only, never features."""
-    f = invoice_features(db)
+    f = cut_lineage(invoice_features(db))  # read by the fits, the holdout and the scoring
     label = (F.when((F.col("_status") == "OPEN") & (F.col("paid_amount") == 0), 1.0)
              .when(F.col("_status") == "PAID", 0.0))
     labelled = f.withColumn("label", label).where(F.col("label").isNotNull())

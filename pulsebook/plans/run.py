@@ -5,8 +5,8 @@ Layout under ``out_root``: ``load/`` holds the validated tables and ``load/_audi
 violation list; ``reports/<name>/`` holds each report; ``run_summary/`` holds the row count of
 every report. Re-running on the same input rewrites the same folders with the same rows.
 
-A table folder under ``load/`` is current only when this run's ``load/_audit/record=summary``
-shows no violating rows for it: a table that breaks a rule is not written, and the run never
+A table folder under ``load/`` is current only when this run's ``load/_audit/summary`` shows
+no violating rows for it: a table that breaks a rule is not written, and the run never
 removes a folder an earlier run wrote.
 """
 

@@ -67,7 +67,7 @@ def test_load_writes_only_clean_tables(spark):
     summary = {r.table_name: r for r in load_tables(dirty, out2).collect()}
     assert (summary["patient"].rows_read, summary["patient"].violating_rows, summary["patient"].written) == (16, 2, False)
     assert not os.path.exists(f"{out2}/patient")
-    assert spark.read.parquet(f"{out2}/_audit/record=violation").where("table_name = 'patient'").count() == 2
+    assert spark.read.parquet(f"{out2}/_audit/violations").where("table_name = 'patient'").count() == 2
 
 
 def test_restrict_blocks_and_cascade_removes_children(spark):

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from pulsebook.plans import reports
-from tests.seed import AGES, seed_db
+from tests.seed import AGES, VISITS, seed_db
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,22 @@ def test_ages(db):
     assert [tuple(r) for r in one] == [(43,)]
     unknown = reports.patient_age_lookup(db, 999, as_of="2026-03-01").collect()
     assert [tuple(r) for r in unknown] == [(None,)]
+
+
+def test_line_level_billing_audits(spark, db):
+    from pulsebook.plans import analytics
+    from pulsebook.schema import spec
+
+    # Invoice 1 bills visit 1; a line for procedure 7 (never performed there) and one for
+    # procedure 1 (performed there) are added to the seed clinic.
+    lines = spark.createDataFrame([(1, 1, "PROCEDURE", "extra", 1, Decimal("25.00"), 7),
+                                   (2, 1, "PROCEDURE", "consult", 1, Decimal("120.00"), 1)],
+                                  spec("invoice_line").schema)
+    audited = db.with_table("invoice_line", lines)
+    wrong = analytics.billed_unperformed_procedures(audited).collect()
+    assert [(r.invoice_line_id, r.visit_id, r.procedure_id) for r in wrong] == [(1, 1, 7)]
+    leaked = {(r.visit_id, r.procedure_id) for r in analytics.unbilled_procedures(audited).collect()}
+    billed_visits = {1, 2, 3, 4, 5, 7, 9, 10, 12, 14, 17}
+    performed = {(v, p) for v, (_, _, _, _, _, procs, _, _) in VISITS.items()
+                 for p in procs if v in billed_visits}
+    assert leaked == performed - {(1, 1)}

@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder.
+
+An operator that needs a result twice writes it once as Parquet where every executor can read
+it, so a lost executor costs a few tasks and never the whole computation.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pulsebook.session import work_dir
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder, and read back from there."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import line_dedup
+from pulsebook.llm import line_dedup, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +16,16 @@ def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts of every document and the SHA-256 of what line dedup leaves of its text."""
     kept = line_dedup.dedup_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+SOURCE_WEIGHTS = [3, 1, 2]
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of half as many words again takes, no text more than twice."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    sized, sources = source_mixing.plan_mix(docs, SOURCE_WEIGHTS, budget_share=1.5, max_epochs=2.0, seed=17)
+    plan = sources.withColumnRenamed("source", "_source")
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("size") * source_mixing.repetitions(F.col("place"))).alias("taken"), "source"))

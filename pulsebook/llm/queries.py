@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import line_dedup, source_mixing
+from pulsebook.llm import line_dedup, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,9 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * source_mixing.repetitions(F.col("place"))).alias("taken"), "source"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs, _table(spark, folder, "labels")).drop("text")

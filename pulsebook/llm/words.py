@@ -57,3 +57,21 @@ def word_hashes(vocabulary: pa.Array) -> np.ndarray:
 
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in vocabulary.cast(pa.large_binary()).to_pylist()),
                        np.uint64, len(vocabulary))
+
+
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, one value a word; 0 for a text without words."""
+    total = np.concatenate([np.zeros(1, np.result_type(values.dtype, np.int64)), np.cumsum(values)])
+    return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def window_hashes(word_ids: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, starts) of every run of ``width`` words inside one text. ``word_ids`` has 64 bits a word."""
+    if len(word_ids) < width:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1:])
+    hashes = np.zeros(len(starts), np.uint64)
+    for i in range(width):
+        hashes = mix64(hashes * np.uint64(0x9E3779B97F4A7C15) + word_ids[starts + i])
+    return hashes, starts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import line_dedup, quality_rules, source_mixing
+from pulsebook.llm import line_dedup, packing, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure in every document, and whether it stays."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return quality_rules.judge(docs, _table(spark, folder, "labels")).drop("text")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -4,12 +4,8 @@ Candidates share a match key: first and last name lower-cased and trimmed, plus
 date text. Clusters link registrations that share a phone, an e-mail address (lower-cased,
 trimmed) or a match key, through chains of any length.
 
-Clusters are connected components found by label propagation over a bipartite graph of
-registrations and the contact tokens they hold. Each round is two grouped ``min``
-aggregations (partial, so a token shared by a huge number of rows never sits in one task),
-two joins and a pointer-jumping join (each id takes its label's label, so chains shorten
-geometrically); lineage is cut with a checkpoint every few rounds, and rounds stop when no
-label changes. No pair of registrations is ever materialised.
+Each contact token links its registrations to the smallest id among them, so a token shared by a
+huge number of rows gives one link a row; clusters are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -17,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsebook.session import cut_lineage
-
-CHECKPOINT_EVERY = 4
+from pulsebook.operators.components import connected_components
+from pulsebook.session import written
 
 
 def match_key(first: str = "first_name", last: str = "last_name", birth: str = "date_of_birth") -> Column:
@@ -52,28 +47,13 @@ def _tokens(patient: DataFrame) -> DataFrame:
     return t.where(F.col("token").isNotNull() & F.col("patient_id").isNotNull()).distinct()
 
 
-def identity_clusters(patient: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(patient: DataFrame) -> DataFrame:
     """(patient_id, cluster_id): cluster_id is the smallest id connected to the registration."""
     ids = patient.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    edges = cut_lineage(_tokens(patient))
-    labels = ids.select("patient_id", F.col("patient_id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        token_label = (edges.join(labels, "patient_id")
-                       .groupBy("token").agg(F.min("label").alias("tlabel")))
-        offered = (edges.join(token_label, "token")
-                   .groupBy("patient_id").agg(F.min("tlabel").alias("offer")))
-        new = (labels.join(offered, "patient_id", "left")
-               .select("patient_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # Pointer jumping: adopt the label of one's label, so long chains settle in about
-        # log(length) rounds instead of one round per link.
-        hop = new.select(F.col("patient_id").alias("label"), F.col("label").alias("_hop"))
-        new = (new.join(hop, "label", "left")
-               .select("patient_id", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        if round_no % CHECKPOINT_EVERY == 0:
-            new = cut_lineage(new)
-        settled = (new.join(labels.withColumnRenamed("label", "_old"), "patient_id")
-                   .where(F.col("label") != F.col("_old")).isEmpty())
-        labels = new
-        if settled:
-            break
-    return labels.select("patient_id", F.col("label").alias("cluster_id"))
+    tokens = written(_tokens(patient), "identity-tokens")
+    first = tokens.groupBy("token").agg(F.min("patient_id").alias("first_id"))
+    links = (tokens.join(first, "token").where("patient_id <> first_id")
+             .select(F.col("patient_id").alias("a"), F.col("first_id").alias("b")))
+    linked = connected_components(links).withColumnRenamed("node", "patient_id")
+    return (ids.join(linked, "patient_id", "left")
+            .select("patient_id", F.coalesce("component", "patient_id").alias("cluster_id")))

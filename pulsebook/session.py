@@ -50,3 +50,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def stable_dir(spark: SparkSession, label: str) -> str:
     """A fixed folder under the session's work folder, for jobs whose reruns replace output."""
     return f"{_base_work_dir(spark)}/pulsebook/{label}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared work folder, and read back from
+    there: computed once, and safe from the loss of executors."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,8 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm.storage import written
-from pulsebook.session import work_dir
+from pulsebook.session import work_dir, written
 
 MIN_KEY = 10
 WHITE_SPACE = " \t\n\x0b\f\r"

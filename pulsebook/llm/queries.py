@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import line_dedup, packing, quality_rules, source_mixing
+from pulsebook.llm import line_dedup, near_dedup, packing, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: the smallest doc_id among its exact and near copies."""
+    return near_dedup.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import line_dedup, near_dedup, packing, quality_rules, source_mixing
+from pulsebook.llm import language_id, line_dedup, near_dedup, packing, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,11 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: the smallest doc_id among its exact and near copies."""
     return near_dedup.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those whose language is known."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = language_id.in_fold(F.col("doc_id"), 0)
+    found = language_id.identify(docs.drop("lang"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

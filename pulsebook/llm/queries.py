@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import language_id, line_dedup, near_dedup, packing, quality_rules, source_mixing
+from pulsebook.llm import html_extraction, language_id, line_dedup, near_dedup, packing, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language_id.in_fold(F.col("doc_id"), 0)
     found = language_id.identify(docs.drop("lang"), docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import html_extraction, language_id, line_dedup, near_dedup, packing, quality_rules, source_mixing
+from pulsebook.llm import html_extraction, language_id, language_model, line_dedup, near_dedup, packing, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,11 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = html_extraction.extract_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def score_document_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document under a language model learnt from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language_id.in_fold(F.col("doc_id"), 1)
+    return language_model.score(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -24,7 +24,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYT
         while start < len(ends):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
-            yield batch.slice(start, stop - start)
+            yield batch.take(pa.array(np.arange(start, stop)))
             start = stop
 
 

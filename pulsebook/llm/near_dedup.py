@@ -32,7 +32,7 @@ BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
 #: Darts a document throws on the first try, enough to fill all coordinates nearly always.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
-DART_BATCH_BYTES = 8 << 20
+DART_BATCH_BYTES = 4 << 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

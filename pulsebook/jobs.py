@@ -166,7 +166,7 @@ def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
 def register_report_views(spark: SparkSession, base: str) -> DataFrame:
     from pulsebook.plans.views import register_views, view_row_counts
 
-    register_views(spark, load_db(spark, base))
+    register_views(spark, base)
     return view_row_counts(spark)
 
 
@@ -272,18 +272,17 @@ def dedup_exact_rows(spark: SparkSession, base: str, table: str = "visit_procedu
 
 
 def invoice_payment_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the delivered invoice rows into the stored invoice table (a new version under
-    the work folder) and return the stored result."""
+    """Store the invoices as first delivered, then upsert the rows that arrive with payments
+    into that table, and return the stored result."""
     from pulsebook.functions import current_invoice_order
     from pulsebook.operators.dedup import upsert
     from pulsebook.schema import spec
-    from pulsebook.session import work_dir
+    from pulsebook.session import written
 
     inv = load_db(spark, base)["invoice"]
-    merged = upsert(None, inv, "invoice_id", current_invoice_order(*spec("invoice").column_names))
-    path = work_dir(spark, "invoice_upsert")
-    merged.write.parquet(path)
-    return spark.read.schema(spec("invoice").schema).parquet(path)
+    order = current_invoice_order(*spec("invoice").column_names)
+    stored = written(upsert(None, inv.where("paid_at IS NULL"), "invoice_id", order), "invoice")
+    return written(upsert(stored, inv.where("paid_at IS NOT NULL"), "invoice_id", order), "invoice")
 
 
 def coverage_at_visit(spark: SparkSession, base: str) -> DataFrame:

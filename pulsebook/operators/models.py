@@ -16,6 +16,7 @@ curve and log loss, and saves the fitted pipeline with its metrics.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pulsebook.functions import age_in_years, norm_text, ntz_literal, strict_iso_date
 from pulsebook.operators.sequences import previous_row, running_sum
 from pulsebook.plans.analytics import current_invoices, days_between, minutes_between
-from pulsebook.session import cut_lineage
+from pulsebook.session import cut_lineage, written
 
 Db = Mapping[str, DataFrame]
 
@@ -258,25 +259,33 @@ def _nearest(centers: list[tuple[float, float]]):
     return F.when(own_d <= best_d, F.col("cluster")).otherwise(best)
 
 
-def utilization_clusters(db: Db, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def utilization_clusters(db: Db, k: int = 4, seed: int = 7) -> DataFrame:
     """(patient_id, cluster): k-means seeded by Spark ML, then Lloyd rounds until no patient
     moves, so each patient is no farther from its own cluster mean than from any other.
 
-    Each round reads back only the k means (k rows) and reassigns patients in one projection.
+    Patients of equal intensity always share a cluster, so the rounds move distinct pairs of features that weigh as
+    many patients as have them. A cluster that loses its last patients restarts at the point farthest
+    from its own mean. With fewer distinct pairs than ``k`` each is a cluster.
     """
-    pts = cut_lineage(utilization_features(db))
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vec)
-    assigned = km.transform(vec).select("patient_id", "x", "y", F.col("cluster").cast("int"))
-    assigned = cut_lineage(assigned)
-    for _ in range(max_rounds):
-        means = assigned.groupBy("cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy")).collect()
-        if len(means) < k:
-            raise RuntimeError("a cluster became empty; choose another seed")
-        centers = [(r["cx"], r["cy"]) for r in sorted(means, key=lambda r: r["cluster"])]
-        moved = assigned.withColumn("_next", _nearest(centers).cast("int"))
-        moved = cut_lineage(moved)
-        if moved.where(F.col("_next") != F.col("cluster")).isEmpty():
-            break
-        assigned = moved.select("patient_id", "x", "y", F.col("_next").alias("cluster"))
-    return assigned.select("patient_id", "cluster")
+    patients = written(utilization_features(db), "utilization")
+    points = written(patients.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("n")), "utilization-points")
+    k = min(k, points.count())
+    if k < 2:
+        return patients.select("patient_id", F.lit(0).alias("cluster"))
+    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="n", maxIter=50).fit(vec)
+    assigned = written(km.transform(vec).select("x", "y", "n", F.col("cluster").cast("int")), "clusters")
+    moving = True
+    while moving:
+        mean = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(f"c{c}") for c in "xy"]
+        found = {r["cluster"]: (r["cx"], r["cy"]) for r in assigned.groupBy("cluster").agg(*mean).collect()}
+        for empty in sorted(set(range(k)) - set(found)):
+            away = functools.reduce(lambda a, b: F.when(F.col("cluster") == b[0], (F.col("x") - b[1][0]) ** 2
+                                                        + (F.col("y") - b[1][1]) ** 2).otherwise(a), found.items(), F.lit(0.0))
+            taken = [(F.col("x") == x) & (F.col("y") == y) for x, y in found.values()]
+            far = assigned.where(~functools.reduce(lambda a, b: a | b, taken)).orderBy(away.desc(), "x", "y").first()
+            found[empty] = (far["x"], far["y"])
+        moved = written(assigned.withColumn("next", _nearest([found[i] for i in range(k)]).cast("int")), "clusters")
+        moving = not moved.where("next <> cluster").isEmpty()
+        assigned = moved.select("x", "y", "n", F.col("next").alias("cluster"))
+    return patients.join(assigned, ["x", "y"]).select("patient_id", "cluster")

@@ -73,18 +73,13 @@ def approx_visit_length_quantiles(db: Db, accuracy: int = 1000) -> DataFrame:
                       F.col("_q")[1].alias("q90_minutes"), F.col("_q")[2].alias("q99_minutes"))
 
 
-def approx_distinct_patients_by_diagnosis(db: Db, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct patients per diagnosis: a HyperLogLog++ sketch per diagnosis, and an
-    exact count for the diagnoses whose estimate is small (where relative error matters most
-    and exact counting is cheap because few patients are involved)."""
+def approx_distinct_patients_by_diagnosis(db: Db, log_size: int = 14) -> DataFrame:
+    """Estimated distinct patients per diagnosis from one theta sketch each. A sketch keeps
+    ``2 ** log_size`` hashes and is exact up to about that many patients."""
     pairs = (db["visit_diagnosis"].select("visit_id", "diagnosis_id")
              .join(db["clinical_visit"].select("visit_id", "patient_id"), "visit_id"))
-    est = pairs.groupBy("diagnosis_id").agg(F.approx_count_distinct("patient_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("diagnosis_id")
-    exact = (pairs.join(small, "diagnosis_id", "left_semi")
-             .groupBy("diagnosis_id").agg(F.count_distinct("patient_id").alias("_exact")))
-    return (est.join(exact, "diagnosis_id", "left")
-            .select("diagnosis_id", F.coalesce("_exact", "_est").cast("long").alias("approx_patients")))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", log_size))
+    return pairs.groupBy("diagnosis_id").agg(sketch.cast("long").alias("approx_patients"))
 
 
 def frequent_procedures(db: Db, min_share: float = 0.05) -> DataFrame:

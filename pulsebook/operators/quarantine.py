@@ -18,6 +18,7 @@ def split_visits(visits: DataFrame, out_dir: str, table: str = "clinical_visit")
     every input row, repeats included, read back from what was written."""
     flagged = quarantine_flags(visits, table)
     status = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
-    flagged.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
-    back = visits.sparkSession.read.parquet(out_dir)
+    flagged = flagged.withColumn("status", status)
+    flagged.write.partitionBy("status").parquet(out_dir)
+    back = visits.sparkSession.read.schema(flagged.schema).parquet(out_dir)
     return back.select("visit_id", "broken_rules")

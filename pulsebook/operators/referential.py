@@ -138,8 +138,8 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str) -> ActionResult:
     references them.
 
     The mapping is rejected as a whole, raising :class:`KeyClash` before anything is written,
-    when a new key equals a current key that is not itself remapped, or when two old keys map
-    to one new key. Summary: one row per table, table_name and rows_changed.
+    when a new key equals a current key that is not itself remapped, when two old keys map
+    to one new key, or when one old key maps to two new ones. Summary: one row per table, table_name and rows_changed.
     """
     spark = db[table].sparkSession
     key = _key_col(table)
@@ -147,11 +147,12 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str) -> ActionResult:
     m = (mapping.select(F.col(old_c).alias("_old"), F.col(new_c).alias("_new"))
          .where(F.col("_old").isNotNull()).distinct())
     shared = m.groupBy("_new").agg(F.count_distinct("_old").alias("_n")).where("_n > 1")
+    split = m.groupBy("_old").agg(F.count_distinct("_new").alias("_n")).where("_n > 1")
     current = db[table].select(F.col(key).alias("_new")).where(F.col("_new").isNotNull()).distinct()
     onto_kept = (current.join(m.select("_new"), "_new", "left_semi")
                  .join(m.select(F.col("_old").alias("_new")), "_new", "left_anti"))
-    if not shared.isEmpty() or not onto_kept.isEmpty():
-        raise KeyClash(f"key mapping for {table} would merge keys")
+    if not shared.isEmpty() or not split.isEmpty() or not onto_kept.isEmpty():
+        raise KeyClash(f"key mapping for {table} would merge or split keys")
     targets = [(table, key)] + [(child, ref.column) for child, ref in children_of(table)
                                 if child in set(db)]
     new: dict[str, DataFrame] = {}

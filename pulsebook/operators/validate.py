@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,27 +229,25 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def _key_violations(db: Db, tables: list[str]) -> DataFrame | None:
-    """Row keys held (compared case-blind) by two or more rows, for all tables in one job.
+    """Row keys held (compared case-blind) by two or more rows.
 
-    The key text is the output, so rows are never joined back: (table, compared key, key
-    text) triples are counted with a partial aggregate, and a window over each compared key
-    sums the counts of its spellings.
+    Each table counts its typed keys in one partial aggregate. Only keys with text parts are joined
+    back, by a semi join with the repeated ones, for the spellings of their rows.
     """
     parts = []
     for t in tables:
-        df = db[t]
         key = list(spec(t).primary_key)
-        present = F.lit(True)
-        for c in key:
-            present = present & F.col(c).isNotNull()
-        parts.append(df.where(present).select(F.lit(t).alias("table_name"), _compare_text(df, key).alias("_k"),
-                                              row_key(df, key).alias("row_key")))
-    if not parts:
-        return None
-    counted = _union_all(parts).groupBy("table_name", "_k", "row_key").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("table_name", "_k")
-    return (counted.withColumn("_total", F.sum("_n").over(w)).where(F.col("_total") > 1)
-            .select("table_name", F.lit("primary_key").alias("rule"), "row_key"))
+        rows = db[t].select(*key).dropna()
+        texts = [c for c in key if isinstance(rows.schema[c].dataType, T.StringType)]
+        lowered = rows.withColumns({c: F.lower(c) for c in texts}) if texts else rows
+        repeated = lowered.groupBy(*key).count().where("count > 1").drop("count")
+        if texts:
+            compared = [f"_{i}" for i in range(len(key))]
+            same = [(F.lower(rows[c]) if c in texts else rows[c]) == F.col(n) for c, n in zip(key, compared, strict=True)]
+            repeated = rows.join(repeated.toDF(*compared), same, "left_semi")
+        parts.append(repeated.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"),
+                                     row_key(repeated, key).alias("row_key")))
+    return _union_all(parts) if parts else None
 
 
 def _unique_violations(db: Db, tables: list[str]) -> DataFrame | None:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsebook.functions import cast_to, full_name, month_label
+from pulsebook.functions import cast_to, full_name, month_label, norm_text
 from pulsebook.operators.sequences import rank_descending
 from pulsebook.plans.reports import exact_mean
 from pulsebook.schema import PROVIDER_ROLES
@@ -39,7 +39,7 @@ def filter_compare(db: Db) -> DataFrame:
     c = F.col
     cond = (((c("total_amount") > 100) & (c("paid_amount") <= 0))
             | ((c("total_amount") >= 1000) & (c("paid_amount") < c("total_amount")))
-            | (c("invoice_status") == "OPEN"))
+            | (norm_text("invoice_status") == "OPEN"))
     return db["invoice"].where(cond)
 
 
@@ -188,8 +188,8 @@ def agg_sum(db: Db) -> DataFrame:
 
 
 def agg_count(db: Db) -> DataFrame:
-    """Visit rows per patient row, counted over a left join so patients without visits get 0."""
-    j = db["patient"].select("patient_id").join(db["clinical_visit"].select("visit_id", "patient_id"),
+    """Visit rows per patient id, counted over a left join so patients without visits get 0."""
+    j = db["patient"].select("patient_id").distinct().join(db["clinical_visit"].select("visit_id", "patient_id"),
                                                 "patient_id", "left")
     return j.groupBy("patient_id").agg(F.count("visit_id").alias("visits"))
 
@@ -258,7 +258,7 @@ def sort_multi_key(db: Db) -> DataFrame:
 def top_k_per_group(db: Db, k: int = 3) -> DataFrame:
     """The k most performed procedures of each department, ties kept (rank at most k)."""
     counts = (db["visit_procedure"].select("visit_id", "procedure_id")
-              .join(db["clinical_visit"].select("visit_id", "department_id"), "visit_id")
+              .join(db["clinical_visit"].select("visit_id", "department_id").distinct(), "visit_id")
               .groupBy("department_id", "procedure_id").agg(F.count(F.lit(1)).alias("performed")))
     w = Window.partitionBy("department_id").orderBy(F.desc("performed"))
     return (counts.withColumn("procedure_rank", F.rank().over(w)).where(F.col("procedure_rank") <= k)

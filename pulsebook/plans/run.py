@@ -1,13 +1,10 @@
 """The nightly reporting run: validate the raw tables, then compute every report and write
 each to its own folder, replacing the previous run's output whole.
 
-Layout under ``out_root``: ``load/`` holds the validated tables and ``load/_audit`` the
-violation list; ``reports/<name>/`` holds each report; ``run_summary/`` holds the row count of
-every report. Re-running on the same input rewrites the same folders with the same rows.
-
-A table folder under ``load/`` is current only when this run's ``load/_audit/summary`` shows
-no violating rows for it: a table that breaks a rule is not written, and the run never
-removes a folder an earlier run wrote.
+Layout under ``out_root``: each run writes the tables that break no rule, and the violation list under ``_audit``, to a new
+folder ``load/run-<id>``, so a table that has become dirty is missing there and never taken from an earlier run;
+``reports/<name>/`` holds each report; ``run_summary/`` holds the row count of every report. Re-running
+on the same input rewrites the reports with the same rows.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsebook.operators.load import load_tables
 from pulsebook.plans import reports
+from pulsebook.sources.tables import new_version_dir
 
 AS_OF = "2026-01-01"
 
@@ -41,7 +39,7 @@ def reporting_run(spark: SparkSession, db: Mapping[str, DataFrame], out_root: st
     Returns one row per report: report_name and row_count, counted from the written folder.
     """
     out_root = out_root.rstrip("/")
-    load_tables(db, f"{out_root}/load")
+    load_tables(db, new_version_dir(f"{out_root}/load", "run"))
     rows = []
     for name, build in REPORTS.items():
         path = f"{out_root}/reports/{name}"

@@ -1,4 +1,4 @@
 -- Invoices needing follow-up.
 SELECT * FROM invoice
 WHERE (total_amount > 100 AND paid_amount <= 0) OR (total_amount >= 1000 AND paid_amount < total_amount)
-   OR invoice_status = 'OPEN'
+   OR upper(trim(invoice_status)) = 'OPEN'

@@ -30,11 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def _base_work_dir(spark: SparkSession) -> str:
     for key in ("spark.pulsebook.work.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
         value = spark.conf.get(key, None)
-        if value:
+        if value and not (key.startswith("spark.sql") and _only_here(spark, value)):
             return value.rstrip("/")
     raise RuntimeError("no shared work folder: set spark.pulsebook.work.dir or spark.checkpoint.dir")
 
 
+def _only_here(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder lies on this machine while tasks run on others."""
+    master = spark.sparkContext.master
+    return not (master == "local" or master.startswith("local[")) and (folder.startswith("file:") or ":" not in folder)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the session's work folder for one run of a job."""
     return f"{_base_work_dir(spark)}/pulsebook/{label}-{uuid.uuid4().hex[:12]}"

@@ -1,8 +1,7 @@
-"""A small clinic built row by row for tests: 4 departments, 15 patients, 20 visits.
+"""A small made-up clinic for tests: twelve visits, one a month, whose values follow from the visit's number.
 
-Names, contact details and birth dates are made up for the test. Prices, diagnoses,
-procedures and payments follow a fixed scenario whose report results are worked out by hand
-in ``test_seed_scenario.py``.
+Visit ``v`` takes place on the tenth of month ``v``. The patients come in turn, so each has two visits. What a visit holds
+is simple enough to work out the reports by hand in ``test_seed_scenario.py``.
 """
 
 from __future__ import annotations
@@ -13,35 +12,24 @@ from decimal import Decimal
 from pulsebook.schema import TABLE_NAMES, spec
 from pulsebook.sources.tables import ClinicTables
 
-PRICES = {1: 120, 2: 35, 3: 180, 4: 210, 5: 160, 6: 80, 7: 25, 8: 60}
-CATEGORIES = {1: "CONSULT", 2: "ECG", 3: "ECHO", 4: "STRESS_TEST", 5: "HOLTER", 6: "OTHER", 7: "ECG", 8: "OTHER"}
-
-# visit: (patient, department, date, systolic, diagnoses, procedures, billed, paid)
-VISITS = {
-    1: (1, 1, "2025-06-01", 145, [2, 1], [1, 2], 155, 155),
-    2: (1, 2, "2025-08-15", 138, [8], [2], 35, 35),
-    3: (2, 1, "2025-06-05", 128, [4, 3], [1, 5], 280, 80),
-    4: (3, 2, "2025-07-01", 135, [5], [1, 3], 300, 0),
-    5: (4, 2, "2025-07-12", 150, [1], [1], 120, 0),
-    6: (5, 1, "2025-08-10", 125, [8], [6], None, None),
-    7: (6, 1, "2025-09-01", 148, [6], [1, 3], 300, 0),
-    8: (7, 2, "2025-10-12", 132, [4], [5], None, None),
-    9: (8, 1, "2025-11-20", 120, [8], [8], 60, 60),
-    10: (9, 3, "2025-12-05", 122, [7], [1], 120, 120),
-    11: (10, 2, "2026-01-10", 142, [2], [1], None, None),
-    12: (11, 1, "2025-06-18", 130, [4], [5], 160, 160),
-    13: (12, 1, "2025-07-22", 140, [5], [3], None, None),
-    14: (13, 2, "2025-08-03", 155, [1], [1], 120, 0),
-    15: (14, 2, "2025-09-14", 118, [8], [1], None, None),
-    16: (15, 1, "2025-10-05", None, [8], [1], None, None),
-    17: (3, 1, "2025-11-02", None, [8], [4], 210, 0),
-    18: (5, 2, "2025-12-10", None, [1], [1], None, None),
-    19: (1, 1, "2026-01-15", None, [7], [], None, None),
-    20: (8, 1, "2026-02-01", None, [4], [], None, None),
-}
-
-# Ages on 2026-03-01 of patients 1..15.
-AGES = [43, 50, 35, 57, 66, 38, 47, 30, 63, 41, 54, 33, 45, 61, 68]
+DEPARTMENTS = ["Rhythm Clinic", "Heart Imaging", "Follow-up Ward"]
+AGES = [31, 42, 53, 64, 75, 86]  # of patients 1 to 6 on 2026-03-01
+VISITS = range(1, 13)
+READ_UP_TO = 10  # later visits have no readings
+
+
+def patient_of(v: int) -> int:
+    return (v - 1) % len(AGES) + 1
+
+
+def procedures_of(v: int) -> list[int]:
+    """None to three procedures; procedure p costs 40 p, and the fourth is never performed."""
+    return list(range(1, 1 + v % 4))
+
+
+def bill_of(v: int) -> tuple[int, int] | None:
+    """Billed and paid money: every third visit has no invoice, and even visits are not paid."""
+    return None if v % 3 == 0 else (60 * v, 60 * v * (v % 2))
 
 
 def rows_for(table: str, rows: list[dict]) -> list[tuple]:
@@ -58,44 +46,31 @@ def frames(spark, tables: dict[str, list[dict]]) -> ClinicTables:
 
 
 def seed_rows() -> dict[str, list[dict]]:
-    now = dt.datetime(2026, 3, 1, 8, 0)
-    dept_names = ["Outpatient Cardiology", "Cardiac Diagnostics", "Cardiac Rehabilitation", "Administration"]
-    departments = [{"department_id": i + 1, "dept_code": f"BHC-{i + 1:02d}", "name": n}
-                   for i, n in enumerate(dept_names)]
-    providers = [{"provider_id": i, "npi": f"NPI{i:04d}", "first_name": "Test", "last_name": f"Provider{i}",
-                  "role": "CARDIOLOGIST", "active": True} for i in range(1, 7)]
-    patients = []
-    for pid, age in enumerate(AGES, start=1):
-        born = dt.date(2026 - age, 1, 1) + dt.timedelta(days=pid)
-        patients.append({"patient_id": pid, "mrn": f"MRN-{pid:04d}", "first_name": f"Pat{pid}",
-                         "last_name": "Example", "date_of_birth": born.isoformat(), "sex": "MFO"[pid % 3],
-                         "created_at": now})
-    diagnoses = [{"diagnosis_id": i, "icd10_code": f"I{i:02d}.0", "name": f"Condition {i}"} for i in range(1, 9)]
-    procedures = [{"procedure_id": i, "proc_code": f"P{i:03d}", "name": f"Procedure {i}",
-                   "category": CATEGORIES[i], "base_price": Decimal(PRICES[i])} for i in range(1, 9)]
-    visits, vitals, vdx, vproc, invoices = [], [], [], [], []
-    invoice_id = 0
-    for vid, (pid, dep, day, sys_bp, dx, procs, billed, paid) in VISITS.items():
-        start = dt.datetime.fromisoformat(day) + dt.timedelta(hours=9, minutes=vid)
-        visits.append({"visit_id": vid, "patient_id": pid, "provider_id": 1 + vid % 6, "department_id": dep,
-                       "visit_start": start, "visit_end": start + dt.timedelta(minutes=30),
-                       "visit_type": "OUTPATIENT", "visit_status": "COMPLETED"})
-        if sys_bp is not None:
-            vitals.append({"visit_id": vid, "systolic_bp": sys_bp, "diastolic_bp": 80, "heart_rate_bpm": 70,
-                           "recorded_at": start})
-        for d in dx:
-            vdx.append({"visit_id": vid, "diagnosis_id": d, "diagnosis_role": "PRIMARY", "recorded_at": start})
-        for i, p in enumerate(procs):
-            vproc.append({"visit_id": vid, "procedure_id": p, "performed_at": start + dt.timedelta(minutes=i),
-                          "quantity": 1, "unit_price": Decimal(PRICES[p])})
-        if billed is not None:
-            invoice_id += 1
-            invoices.append({"invoice_id": invoice_id, "visit_id": vid, "issued_at": start + dt.timedelta(days=1),
-                             "invoice_status": "PAID" if paid == billed else "OPEN",
-                             "total_amount": Decimal(billed), "paid_amount": Decimal(paid)})
-    return {"department": departments, "provider": providers, "patient": patients, "diagnosis": diagnoses,
-            "procedure_master": procedures, "clinical_visit": visits, "visit_vitals": vitals,
-            "visit_diagnosis": vdx, "visit_procedure": vproc, "invoice": invoices}
+    made = dt.datetime(2026, 3, 1, 8, 0)
+    start = {v: dt.datetime(2025, v, 10, 9, 0) for v in VISITS}
+    billed = [v for v in VISITS if bill_of(v)]
+    return {
+        "department": [{"department_id": i, "dept_code": f"BHC-{i}", "name": n} for i, n in enumerate(DEPARTMENTS, 1)],
+        "provider": [{"provider_id": 1, "npi": "N1", "first_name": "Test", "last_name": "Provider",
+                      "role": "CARDIOLOGIST", "active": True}],
+        "patient": [{"patient_id": i, "mrn": f"M{i}", "first_name": f"Pat{i}", "last_name": "Example", "sex": "F",
+                     "date_of_birth": f"{2026 - age}-02-01", "created_at": made} for i, age in enumerate(AGES, 1)],
+        "diagnosis": [{"diagnosis_id": i, "icd10_code": f"X{i}", "name": f"Condition {i}"} for i in (1, 2, 3)],
+        "procedure_master": [{"procedure_id": p, "proc_code": f"P{p}", "name": f"Procedure {p}", "category": "OTHER",
+                              "base_price": Decimal(40 * p)} for p in (1, 2, 3, 4)],
+        "clinical_visit": [{"visit_id": v, "patient_id": patient_of(v), "provider_id": 1, "department_id": v % 3 + 1,
+                            "visit_start": start[v], "visit_end": start[v] + dt.timedelta(minutes=30),
+                            "visit_type": "OUTPATIENT", "visit_status": "COMPLETED"} for v in VISITS],
+        "visit_vitals": [{"visit_id": v, "systolic_bp": 110 + 5 * v, "diastolic_bp": 80, "heart_rate_bpm": 70,
+                          "recorded_at": start[v]} for v in VISITS if v <= READ_UP_TO],
+        "visit_diagnosis": [{"visit_id": v, "diagnosis_id": 1 + v % 3, "diagnosis_role": "PRIMARY",
+                             "recorded_at": start[v]} for v in VISITS],
+        "visit_procedure": [{"visit_id": v, "procedure_id": p, "performed_at": start[v], "quantity": 1,
+                             "unit_price": Decimal(40 * p)} for v in VISITS for p in procedures_of(v)],
+        "invoice": [{"invoice_id": i, "visit_id": v, "issued_at": start[v], "total_amount": Decimal(bill_of(v)[0]),
+                     "paid_amount": Decimal(bill_of(v)[1]), "invoice_status": "PAID" if bill_of(v)[1] else "OPEN"}
+                    for i, v in enumerate(billed, 1)],
+    }
 
 
 def seed_db(spark) -> ClinicTables:

@@ -14,6 +14,7 @@ from pulsebook.operators import referential
 from pulsebook.operators.dedup import upsert
 from pulsebook.operators.load import assign_keys, load_tables, validated_append
 from pulsebook.operators.quarantine import split_visits
+from pulsebook.plans import building_blocks, reports
 from pulsebook.plans.views import register_views, view_row_counts
 from pulsebook.schema import TABLE_NAMES, spec
 from pulsebook.sources.tables import load_db, write_tables
@@ -46,13 +47,13 @@ def test_validated_append_all_or_nothing(spark):
     bad = db["invoice"].where("invoice_id > 5").withColumn(
         "paid_amount", F.when(F.col("invoice_id") == 6, F.lit(Decimal("9999.00"))).otherwise(F.col("paid_amount")))
     out = validated_append(spark, table_dir, "invoice", bad, {"clinical_visit": db["clinical_visit"]}).first()
-    assert (out.batch_rows, out.violating_rows, out.appended, out.rows_after) == (6, 1, False, 5)
+    assert (out.batch_rows, out.violating_rows, out.appended, out.rows_after) == (3, 1, False, 5)
     good = db["invoice"].where("invoice_id > 5")
     out = validated_append(spark, table_dir, "invoice", good, {"clinical_visit": db["clinical_visit"]}).first()
-    assert (out.violating_rows, out.appended, out.rows_after) == (0, True, 11)
+    assert (out.violating_rows, out.appended, out.rows_after) == (0, True, 8)
     # Appending the same rows again clashes on invoice_id and visit_id.
     again = validated_append(spark, table_dir, "invoice", good, {"clinical_visit": db["clinical_visit"]}).first()
-    assert (again.violating_rows, again.appended, again.rows_after) == (6, False, 11)
+    assert (again.violating_rows, again.appended, again.rows_after) == (3, False, 8)
 
 
 def test_load_writes_only_clean_tables(spark):
@@ -65,7 +66,7 @@ def test_load_writes_only_clean_tables(spark):
     dirty = db.with_table("patient", db["patient"].union(db["patient"].limit(1)))
     out2 = _scratch()
     summary = {r.table_name: r for r in load_tables(dirty, out2).collect()}
-    assert (summary["patient"].rows_read, summary["patient"].violating_rows, summary["patient"].written) == (16, 2, False)
+    assert (summary["patient"].rows_read, summary["patient"].violating_rows, summary["patient"].written) == (7, 2, False)
     assert not os.path.exists(f"{out2}/patient")
     assert spark.read.parquet(f"{out2}/_audit/violations").where("table_name = 'patient'").count() == 2
 
@@ -80,23 +81,23 @@ def test_restrict_blocks_and_cascade_removes_children(spark):
     unbilled = spark.createDataFrame([(6,)], "visit_id long")
     result = referential.delete(db, "clinical_visit", unbilled, root)
     summary = {r.table_name: (r.rows_removed, r.rows_left) for r in result.summary.collect()}
-    assert summary == {"clinical_visit": (1, 19), "visit_vitals": (1, 14), "visit_diagnosis": (1, 21),
-                       "visit_procedure": (1, 21), "invoice": (0, 11)}
+    assert summary == {"clinical_visit": (1, 11), "visit_vitals": (1, 9), "visit_diagnosis": (1, 11),
+                       "visit_procedure": (2, 16), "invoice": (0, 8)}
     blocked = referential.blocked_deletes(db, "patient", spark.createDataFrame([(1,), (99,)], "patient_id long"))
-    assert [tuple(r) for r in blocked.collect()] == [(1, "clinical_visit", 3)]
+    assert [tuple(r) for r in blocked.collect()] == [(1, "clinical_visit", 2)]
 
 
 def test_set_null_keeps_lines(spark):
     db = seed_db(spark)
-    line = spark.createDataFrame([(1, 1, "OTHER", "extra", 1, Decimal("25.00"), 7)], spec("invoice_line").schema)
+    line = spark.createDataFrame([(1, 1, "OTHER", "extra", 1, Decimal("25.00"), 4)], spec("invoice_line").schema)
     db = db.with_table("invoice_line", line)
     used = db["visit_procedure"].select("procedure_id")
     free = db["procedure_master"].select("procedure_id").join(used, "procedure_id", "left_anti")
-    assert sorted(r.procedure_id for r in free.collect()) == [7]
+    assert sorted(r.procedure_id for r in free.collect()) == [4]
     result = referential.delete(db, "procedure_master", free, _scratch())
     lines = result.tables["invoice_line"].collect()
     assert len(lines) == 1 and lines[0].procedure_id is None and lines[0].unit_price == Decimal("25.00")
-    assert result.tables["procedure_master"].count() == 7
+    assert result.tables["procedure_master"].count() == 3
 
 
 def test_rekey_rejects_clash_and_carries_new_keys(spark):
@@ -107,10 +108,13 @@ def test_rekey_rejects_clash_and_carries_new_keys(spark):
     merge = spark.createDataFrame([(1, 100), (2, 100)], "old long, new long")
     with pytest.raises(referential.KeyClash):
         referential.rekey(db, "clinical_visit", merge, _scratch())
+    split = spark.createDataFrame([(1, 100), (1, 101)], "old long, new long")
+    with pytest.raises(referential.KeyClash):
+        referential.rekey(db, "clinical_visit", split, _scratch())
     swap = spark.createDataFrame([(1, 2), (2, 1)], "old long, new long")
     ok = referential.rekey(db, "clinical_visit", swap, _scratch())
     changed = {r.table_name: r.rows_changed for r in ok.summary.collect()}
-    assert changed == {"clinical_visit": 2, "visit_vitals": 2, "visit_diagnosis": 3, "visit_procedure": 3,
+    assert changed == {"clinical_visit": 2, "visit_vitals": 2, "visit_diagnosis": 2, "visit_procedure": 3,
                        "invoice": 2}
     inv = {r.invoice_id: r.visit_id for r in ok.tables["invoice"].collect()}
     assert inv[1] == 2 and inv[2] == 1
@@ -143,15 +147,33 @@ def test_quarantine_splits_every_row(spark, sf001):
 
 
 def test_views_follow_their_tables(spark):
+    db, base = seed_db(spark), _scratch()
+    for name in ("department", "patient", "clinical_visit", "visit_vitals", "invoice"):
+        db[name].write.parquet(f"{base}/{name}.parquet")
+    register_views(spark, base)
+    assert {tuple(r) for r in view_row_counts(spark).collect()} == {("vw_department_monthly_billing", 8), ("vw_patient_bp_trend", 10)}
+    billing = {tuple(r) for r in spark.table("vw_department_monthly_billing").collect()}
+    assert billing == {tuple(r) for r in reports.department_monthly_billing(db).collect()}
+    db["visit_vitals"].limit(3).write.mode("append").parquet(f"{base}/visit_vitals.parquet")
+    assert spark.table("vw_patient_bp_trend").count() == 13
+
+
+def test_repeated_rows_do_not_inflate_counts(spark):
+    db = seed_db(spark)
+    twice = db.with_table("patient", db["patient"].unionAll(db["patient"]))
+    assert {r.visits for r in building_blocks.agg_count(twice).collect()} == {2}
+    twice = db.with_table("clinical_visit", db["clinical_visit"].unionAll(db["clinical_visit"]))
+    assert sum(r.performed for r in building_blocks.top_k_per_group(twice).collect()) == 18
+
+
+def test_open_invoices_in_any_spelling_need_follow_up(spark):
     db = seed_db(spark)
-    register_views(spark, db)
-    before = {r.view_name: r.row_count for r in view_row_counts(spark).collect()}
-    assert before == {"vw_department_monthly_billing": 6, "vw_patient_bp_trend": 15}
-    db["visit_vitals"].where("visit_id <= 5").createOrReplaceTempView("visit_vitals")
-    after = {r.view_name: r.row_count for r in view_row_counts(spark).collect()}
-    assert after["vw_patient_bp_trend"] == 5
-    register_views(spark, db)
-    assert {r.view_name: r.row_count for r in view_row_counts(spark).collect()} == before
+    paid = db["invoice"].where("paid_amount = 60").withColumn("invoice_status", F.lit(" open"))
+    assert building_blocks.filter_compare(db.with_table("invoice", paid)).count() == 1
+
+
+def test_quarantine_of_no_visits(spark):
+    assert split_visits(seed_db(spark)["clinical_visit"].limit(0), _scratch() + "/none").count() == 0
 
 
 def test_write_tables_round_trip(spark, odd):

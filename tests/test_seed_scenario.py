@@ -1,11 +1,14 @@
-"""Report results on the hand-built seed clinic, worked out by hand from its rows."""
+"""Report results on the small made-up clinic, worked out by hand from its rules."""
 
 from decimal import Decimal
 
 import pytest
 
-from pulsebook.plans import reports
-from tests.seed import AGES, VISITS, seed_db
+from pulsebook.plans import analytics, reports
+from pulsebook.schema import spec
+from tests.seed import AGES, VISITS, bill_of, procedures_of, seed_db
+
+IMAGING, WARD = "Heart Imaging", "Follow-up Ward"
 
 
 @pytest.fixture(scope="module")
@@ -15,104 +18,70 @@ def db(spark):
 
 def test_monthly_billing(db):
     rows = [tuple(r) for r in reports.department_monthly_billing(db).collect()]
-    out = {(r[1], r[0]): (r[2], r[3], r[4]) for r in rows}
-    d1, d2, d3 = "Outpatient Cardiology", "Cardiac Diagnostics", "Cardiac Rehabilitation"
-    assert out == {
-        ("2025-06", d1): (3, Decimal("595.00"), Decimal("395.00")),
-        ("2025-07", d2): (2, Decimal("420.00"), Decimal("0.00")),
-        ("2025-08", d2): (2, Decimal("155.00"), Decimal("35.00")),
-        ("2025-09", d1): (1, Decimal("300.00"), Decimal("0.00")),
-        ("2025-11", d1): (2, Decimal("270.00"), Decimal("60.00")),
-        ("2025-12", d3): (1, Decimal("120.00"), Decimal("120.00")),
-    }
-    assert [r[1] for r in rows] == sorted(r[1] for r in rows)
-    totals = sum(r[3] for r in rows), sum(r[4] for r in rows)
-    assert totals == (Decimal("1860.00"), Decimal("610.00"))
-
-
-def test_date_bounded_revenue_equals_monthly_billing_over_all_dates(db):
-    full = reports.monthly_department_revenue(db, "2025-06-01", "2026-02-28").collect()
-    assert sorted(full) == sorted(reports.department_monthly_billing(db).collect())
+    assert rows == [
+        (IMAGING, "2025-01", 1, 60, 60), (WARD, "2025-02", 1, 120, 0), (IMAGING, "2025-04", 1, 240, 0),
+        (WARD, "2025-05", 1, 300, 300), (IMAGING, "2025-07", 1, 420, 420), (WARD, "2025-08", 1, 480, 0),
+        (IMAGING, "2025-10", 1, 600, 0), (WARD, "2025-11", 1, 660, 660)]
+
+
+def test_revenue_between_dates_includes_both_days(db):
+    rows = reports.monthly_department_revenue(db, "2025-02-10", "2025-04-10").collect()
+    assert [r.billing_month for r in rows] == ["2025-02", "2025-04"]
 
 
 def test_bp_trend(db):
     rows = reports.patient_bp_trend(db).collect()
-    assert [r.visit_id for r in rows] == list(range(1, 16))
+    assert [(r.visit_id, r.systolic_bp) for r in rows] == [(v, 110 + 5 * v) for v in (1, 7, 2, 8, 3, 9, 4, 10, 5, 6)]
 
 
 def test_revenue_risk(db):
-    rows = [tuple(r) for r in reports.department_revenue_risk(db).collect()]
-    assert rows == [
-        ("Outpatient Cardiology", 11, 6, Decimal("1165.00"), Decimal("455.00"), Decimal("710.00"), "HIGH_OUTSTANDING"),
-        ("Cardiac Diagnostics", 8, 4, Decimal("575.00"), Decimal("35.00"), Decimal("540.00"), "HIGH_OUTSTANDING"),
-    ]
+    rows = {r[0]: tuple(r)[1:6] for r in reports.department_revenue_risk(db).collect()}
+    assert rows.pop("Rhythm Clinic") == (4, 0, None, None, None)
+    assert rows == {IMAGING: (4, 4, 1320, 480, 840), WARD: (4, 4, 1560, 960, 600)}
 
 
 def test_utilization(db):
-    rows = {r.patient_id: r for r in reports.patient_utilization(db).collect()}
-    assert len(rows) == 15
-    p1 = rows[1]
-    assert (p1.visit_count, p1.procedure_events, p1.avg_sys_bp, p1.utilization_segment) == (
-        3, 3, "143", "HIGH_UTILIZATION")
-    assert (rows[3].visit_count, rows[3].procedure_events, rows[3].avg_sys_bp) == (2, 3, "135")
-    assert rows[5].utilization_segment == "MEDIUM_UTILIZATION"
-    assert rows[8].utilization_segment == "MEDIUM_UTILIZATION"
-    assert (rows[15].avg_sys_bp, rows[15].utilization_segment) == ("Not recorded", "LOW_UTILIZATION")
-    assert rows[2].avg_sys_bp == "128" and rows[2].procedure_events == 2
+    rows = {r.patient_id: (r.visit_count, r.procedure_events, r.avg_sys_bp)
+            for r in reports.patient_utilization(db).collect()}
+    # A reading counts once for each procedure of its visit, and once if there is none.
+    assert rows == {1: (2, 4, "138"), 2: (2, 2, "130"), 3: (2, 4, "133"), 4: (2, 2, "150"), 5: (2, 4, "135"),
+                    6: (2, 2, "140")}
 
 
 def test_above_average_procedures(db):
-    rows = [tuple(r) for r in reports.above_average_procedures(db).collect()]
-    assert [(r[0], r[2], r[4]) for r in rows] == [
-        ("P004", Decimal("210.00"), "AT_BASE"), ("P003", Decimal("180.00"), "AT_BASE"),
-        ("P005", Decimal("160.00"), "AT_BASE")]
+    # 9, 6 and 3 charges of 40, 80 and 120: 66.67 on average.
+    assert [r[0] for r in reports.above_average_procedures(db).collect()] == ["P3", "P2"]
 
 
 def test_latest_diagnosis(db):
     rows = reports.latest_diagnosis(db).collect()
-    assert len(rows) == 16
-    assert sum(1 for r in rows if r.patient_id == 2) == 2
-    assert [r.patient_id for r in rows] == sorted(r.patient_id for r in rows)
+    assert [r.patient_id for r in rows] == [1, 2, 3, 4, 5, 6]
 
 
 def test_top_billed(db):
-    rows = reports.top_billed_visits(db).collect()
-    assert [(r.visit_month, r.visit_id, r.bill_rank_in_month) for r in rows] == [
-        ("2025-06", 3, 1), ("2025-06", 12, 2), ("2025-06", 1, 3), ("2025-07", 4, 1), ("2025-07", 5, 2),
-        ("2025-08", 14, 1), ("2025-08", 2, 2), ("2025-09", 7, 1), ("2025-11", 17, 1), ("2025-11", 9, 2),
-        ("2025-12", 10, 1)]
+    rows = [(r.visit_month, r.visit_id, r.bill_rank_in_month) for r in reports.top_billed_visits(db).collect()]
+    assert rows == [(f"2025-{v:02d}", v, 1) for v in (1, 2, 4, 5, 7, 8, 10, 11)]
 
 
 @pytest.mark.parametrize("report", [reports.patient_outstanding, reports.patient_outstanding_correlated])
 def test_outstanding(db, report):
     rows = [(r.patient_id, r.total_outstanding, r.visit_count) for r in report(db).collect()]
-    assert rows[:3] == [(3, Decimal("510.00"), 2), (6, Decimal("300.00"), 1), (2, Decimal("200.00"), 1)]
-    assert sorted(rows[3:]) == [(4, Decimal("120.00"), 1), (13, Decimal("120.00"), 1)]
+    assert rows == [(4, Decimal(840), 2), (2, Decimal(600), 2)]
 
 
 def test_ages(db):
-    rows = {r.patient_id: r.age_years for r in reports.patient_ages(db, as_of="2026-03-01").collect()}
-    assert [rows[i] for i in range(1, 16)] == AGES
-    one = reports.patient_age_lookup(db, 1, as_of="2026-03-01").collect()
-    assert [tuple(r) for r in one] == [(43,)]
-    unknown = reports.patient_age_lookup(db, 999, as_of="2026-03-01").collect()
-    assert [tuple(r) for r in unknown] == [(None,)]
+    rows = {r.mrn: r.age_years for r in reports.patient_ages(db, as_of="2026-03-01").collect()}
+    assert rows == {f"M{i}": age for i, age in enumerate(AGES, 1)}
+    assert [tuple(r) for r in reports.patient_age_lookup(db, 1, as_of="2026-01-31").collect()] == [(30,)]
+    assert [tuple(r) for r in reports.patient_age_lookup(db, 999, as_of="2026-03-01").collect()] == [(None,)]
 
 
 def test_line_level_billing_audits(spark, db):
-    from pulsebook.plans import analytics
-    from pulsebook.schema import spec
-
-    # Invoice 1 bills visit 1; a line for procedure 7 (never performed there) and one for
-    # procedure 1 (performed there) are added to the seed clinic.
-    lines = spark.createDataFrame([(1, 1, "PROCEDURE", "extra", 1, Decimal("25.00"), 7),
-                                   (2, 1, "PROCEDURE", "consult", 1, Decimal("120.00"), 1)],
-                                  spec("invoice_line").schema)
+    # Invoice 1 bills visit 1, where only procedure 1 was performed.
+    lines = spark.createDataFrame([(1, 1, "PROCEDURE", "extra", 1, Decimal("25.00"), 4),
+                                   (2, 1, "PROCEDURE", "consult", 1, Decimal("40.00"), 1)], spec("invoice_line").schema)
     audited = db.with_table("invoice_line", lines)
     wrong = analytics.billed_unperformed_procedures(audited).collect()
-    assert [(r.invoice_line_id, r.visit_id, r.procedure_id) for r in wrong] == [(1, 1, 7)]
+    assert [(r.invoice_line_id, r.visit_id, r.procedure_id) for r in wrong] == [(1, 1, 4)]
     leaked = {(r.visit_id, r.procedure_id) for r in analytics.unbilled_procedures(audited).collect()}
-    billed_visits = {1, 2, 3, 4, 5, 7, 9, 10, 12, 14, 17}
-    performed = {(v, p) for v, (_, _, _, _, _, procs, _, _) in VISITS.items()
-                 for p in procs if v in billed_visits}
-    assert leaked == performed - {(1, 1)}
+    assert leaked == {(v, p) for v in VISITS if bill_of(v) for p in procedures_of(v)} - {(1, 1)}

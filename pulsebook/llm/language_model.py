@@ -34,7 +34,7 @@ GROUPS = OWN_GROUP + ENDINGS
 CONTEXT, SIZE = 4, 16
 NOISE, TRAIN_TOKENS, SCORE_TOKENS = 48, 2048, 8192
 RATE = 0.1
-LM_BATCH_BYTES = 8 << 20
+LM_BATCH_BYTES = 3 << 20
 
 
 @dataclass

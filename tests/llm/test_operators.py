@@ -21,7 +21,7 @@ def prose(start: int, count: int, step: int = 7) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     base = prose(3, 120)
-    rows = [(1, base, "en", "a", None), (2, base, "en", "a", None), (3, base.replace(base.split()[60], "x"), "en", "b", "e"),
+    rows = [(1, base, "en", "a", None), (2, base, "en", "a", None), (3, base + " x", "en", "b", "e"),
             (4, prose(200, 80, 11), "en", None, None), (5, "", None, "a", None), (6, None, "en", "a", None),
             (7, "one two", "fr", "b", None), (8, prose(50, 5000, 3), "en", "c", None),
             (9, "A shared line here\nA shared line here\nshort", "en", "a", None),

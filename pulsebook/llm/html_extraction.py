@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebook.llm.page_trees import INLINE, Node, match, parse
+from pulsebook.session import written
 
 #: Distinct pages that a host's wrapper is learnt from, at most.
 PAGES_A_HOST = 8
@@ -144,15 +145,16 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     html = F.col(f"`{html_col}`")
     named = pages.select(host.alias("host"), html.alias("html"), F.xxhash64(html).alias("hash")).where("html <> ''")
     order = Window.partitionBy("host").orderBy("hash")
-    picked = (named.select("host", "hash").distinct().withColumn("n", F.row_number().over(order))
-              .where(F.col("n") <= PAGES_A_HOST).select("host", "hash"))
+    # Written, so that Spark knows how few they are and need not shuffle the pages to join them.
+    picked = written(named.select("host", "hash").distinct().withColumn("n", F.row_number().over(order))
+                     .where(F.col("n") <= PAGES_A_HOST).select("host", "hash"), "wrapper-pages")
     sample = named.join(picked, ["host", "hash"]).groupBy("host", "hash").agg(F.min("html").alias("html"))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         distinct = group.sort_values("hash").html.tolist()
         return pd.DataFrame({"host": group.host[:1], "wrapper": [json.dumps(induce(distinct))]})
 
-    wrappers = sample.groupBy("host").applyInPandas(learn, "host string, wrapper string")
+    wrappers = written(sample.groupBy("host").applyInPandas(learn, "host string, wrapper string"), "wrappers")
 
     def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known: dict[str | None, dict | None] = {None: None}

@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebook.llm.page_trees import INLINE, Node, match, parse
@@ -144,10 +144,10 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     host = F.lower(F.coalesce(F.regexp_extract(F.col(f"`{url_col}`"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     html = F.col(f"`{html_col}`")
     named = pages.select(host.alias("host"), html.alias("html"), F.xxhash64(html).alias("hash")).where("html <> ''")
-    order = Window.partitionBy("host").orderBy("hash")
-    # Written, so that Spark knows how few they are and need not shuffle the pages to join them.
-    picked = written(named.select("host", "hash").distinct().withColumn("n", F.row_number().over(order))
-                     .where(F.col("n") <= PAGES_A_HOST).select("host", "hash"), "wrapper-pages")
+    # The smallest hash in each of eight parts. Written, so that Spark knows how few they are and need not shuffle
+    # the pages to join them.
+    picked = written(named.groupBy("host", F.pmod("hash", F.lit(PAGES_A_HOST)).alias("part")).agg(F.min("hash").alias("hash"))
+                     .select("host", "hash"), "wrapper-pages")
     sample = named.join(picked, ["host", "hash"]).groupBy("host", "hash").agg(F.min("html").alias("html"))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:

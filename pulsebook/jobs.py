@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsebook.functions import cast_to
-from pulsebook.plans import reports
+from pulsebook.plans import payers_and_staff, reports
 from pulsebook.sources.tables import load_db
 
 AS_OF = "2026-01-01"
@@ -381,6 +381,30 @@ def incremental_visit_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest_files(spark, source, "clinical_visit", sink, checkpoint, base_path=base)
 
 
+def receivables_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    return payers_and_staff.receivables_rollforward(load_db(spark, base))
+
+
+def payer_plan_mix(spark: SparkSession, base: str) -> DataFrame:
+    return payers_and_staff.payer_plan_mix(load_db(spark, base))
+
+
+def provider_department_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return payers_and_staff.provider_department_mismatch(load_db(spark, base))
+
+
+def posting_plan_audit(spark: SparkSession, base: str) -> DataFrame:
+    return payers_and_staff.posting_plan_audit(load_db(spark, base))
+
+
+def merge_duplicate_patients(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.operators.identity import merge_duplicates
+    from pulsebook.session import work_dir
+
+    db = load_db(spark, base)
+    return merge_duplicates(db["patient"], db["clinical_visit"], db["insurance_coverage"], work_dir(spark, "merged_patients"))
+
+
 def stream_department_billing(spark: SparkSession, base: str) -> DataFrame:
     from pulsebook.sources.tables import table_path
     from pulsebook.streaming.streams import department_billing_stream, table_stream

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.functions import strict_iso_date
 from pulsebook.operators.components import connected_components
 from pulsebook.session import written
 
@@ -50,10 +51,40 @@ def _tokens(patient: DataFrame) -> DataFrame:
 def identity_clusters(patient: DataFrame) -> DataFrame:
     """(patient_id, cluster_id): cluster_id is the smallest id connected to the registration."""
     ids = patient.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    tokens = written(_tokens(patient), "identity-tokens")
+    linked = _connected(_tokens(patient))
+    return (ids.join(linked, "patient_id", "left")
+            .select("patient_id", F.coalesce("component", "patient_id").alias("cluster_id")))
+
+
+def _connected(tokens: DataFrame) -> DataFrame:
+    """(patient_id, component) of all ids that share a token with another, directly or through others."""
+    tokens = written(tokens, "identity-tokens")
     first = tokens.groupBy("token").agg(F.min("patient_id").alias("first_id"))
     links = (tokens.join(first, "token").where("patient_id <> first_id")
              .select(F.col("patient_id").alias("a"), F.col("first_id").alias("b")))
-    linked = connected_components(links).withColumnRenamed("node", "patient_id")
-    return (ids.join(linked, "patient_id", "left")
-            .select("patient_id", F.coalesce("component", "patient_id").alias("cluster_id")))
+    return connected_components(links).withColumnRenamed("node", "patient_id")
+
+
+def merge_duplicates(patient: DataFrame, visits: DataFrame, coverage: DataFrame, folder: str) -> DataFrame:
+    """Merge registrations of one person into the smallest id, and return what moved from each retired id.
+
+    Equal names (case and outer spaces aside) with the same real birth date make one person, through chains too.
+    Written under ``folder``: ``patient`` without retired ids, ``clinical_visit`` and ``insurance_coverage`` under the
+    surviving ids, and ``merged_ids``, the map from retired to surviving ids.
+    """
+    spark = patient.sparkSession
+    named = "trim(first_name) <> '' AND trim(last_name) <> ''"
+    same_person = (patient.where(named).where(strict_iso_date("date_of_birth").isNotNull() & F.col("patient_id").isNotNull())
+                   .select("patient_id", match_key().alias("token")).distinct())
+    retired = (_connected(same_person).where("component < patient_id")
+               .select("patient_id", F.col("component").alias("surviving_id")))
+    retired.write.parquet(f"{folder}/merged_ids")
+    retired = spark.read.schema(retired.schema).parquet(f"{folder}/merged_ids")
+    patient.join(retired, "patient_id", "left_anti").select(patient.columns).write.parquet(f"{folder}/patient")
+    out = retired
+    for name, rows, count in (("clinical_visit", visits, "visits_moved"), ("insurance_coverage", coverage, "coverage_moved")):
+        moved = rows.join(retired, "patient_id", "left").withColumn("patient_id", F.coalesce("surviving_id", "patient_id"))
+        moved.select(rows.columns).write.parquet(f"{folder}/{name}")
+        counts = rows.join(retired, "patient_id", "left_semi").groupBy("patient_id").agg(F.count(F.lit(1)).alias(count))
+        out = out.join(counts, "patient_id", "left").withColumn(count, F.coalesce(count, F.lit(0)))
+    return out

@@ -180,7 +180,7 @@ def no_show_model(db: Db, cutoff=NO_SHOW_CUTOFF, model_dir: str | None = None) -
 def invoice_features(db: Db) -> DataFrame:
     """Current invoice rows with features known at issue: amount, department, visit type,
     procedures performed, coverage in force at the visit, and days from visit to issue."""
-    cur = current_invoices(db)
+    cur = current_invoices(db, "invoice_status")
     visit = (db["clinical_visit"].groupBy("visit_id")
              .agg(F.min(F.struct("visit_start", "patient_id", "department_id", "visit_type")).alias("_v"))
              .select("visit_id", "_v.*"))

@@ -65,6 +65,9 @@ CHECK_RULES: dict[str, list[tuple[str, str, str]]] = {
     "insurance_coverage": [
         ("ck_coverage_dates", "interval", _fails("end_date >= start_date")),
     ],
+    "staff_assignment": [
+        ("ck_staff_assignment_dates", "interval", _fails("end_date >= start_date")),
+    ],
     "clinical_visit": [
         ("ck_visit_time", "interval", _fails("visit_end >= visit_start")),
         ("ck_scheduled_time", "paired",
@@ -96,6 +99,11 @@ CHECK_RULES: dict[str, list[tuple[str, str, str]]] = {
 }
 
 
+def unique_keys(table: str) -> list[list[str]]:
+    """The columns of each declared unique value of ``table``."""
+    return [[u] if isinstance(u, str) else list(u) for u in spec(table).unique]
+
+
 def _quote(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
@@ -169,9 +177,9 @@ def flag_rules(db: Db, table: str, families: Iterable[str] = ALL_FAMILIES) -> Da
         df = _duplicate_flag(df, list(s.primary_key), "_pk_dup")
         flags.append(("_pk_dup", "primary_key"))
     if "unique" in fam:
-        for i, col_name in enumerate(s.unique):
-            df = _duplicate_flag(df, [col_name], f"_uq{i}")
-            flags.append((f"_uq{i}", f"unique:{col_name}"))
+        for i, cols in enumerate(unique_keys(table)):
+            df = _duplicate_flag(df, cols, f"_uq{i}")
+            flags.append((f"_uq{i}", f"unique:{','.join(cols)}"))
     if "foreign_key" in fam:
         for i, ref in enumerate(s.references):
             if ref.parent not in db:
@@ -257,10 +265,10 @@ def _unique_violations(db: Db, tables: list[str]) -> DataFrame | None:
     parts = []
     for t in tables:
         df = db[t]
-        for c in spec(t).unique:
-            parts.append(df.where(F.col(c).isNotNull()).select(
-                F.lit(t).alias("table_name"), F.lit(f"unique:{c}").alias("rule"),
-                _compare_text(df, [c]).alias("_v"), row_key(df, spec(t).primary_key).alias("row_key")))
+        for cols in unique_keys(t):
+            parts.append(df.dropna(subset=cols).select(
+                F.lit(t).alias("table_name"), F.lit(f"unique:{','.join(cols)}").alias("rule"),
+                _compare_text(df, cols).alias("_v"), row_key(df, spec(t).primary_key).alias("row_key")))
     if not parts:
         return None
     keyed = _union_all(parts)
@@ -299,7 +307,7 @@ def check(db: Db, families: Iterable[str], tables: Iterable[str] | None = None)
     job over all tables together.
     """
     fam = set(families)
-    names = [t for t in (tables or _family_tables(fam)) if t in set(db)]
+    names = list(tables) if tables else [t for t in _family_tables(fam) if t in set(db)]
     parts: list[DataFrame] = []
     for t in names:
         rows = _row_rule_violations(db[t], t, fam & ROW_FAMILIES)

@@ -25,14 +25,13 @@ from pulsebook.functions import (
     cast_to,
     current_invoice_order,
     full_name,
-    latest_version,
     month_label,
     norm_text,
     ntz_literal,
 )
 from pulsebook.operators.sequences import next_row, previous_row, running_sum
 from pulsebook.plans.reports import _billing_rows, _monthly_billing, exact_mean
-from pulsebook.schema import PROCEDURE_CATEGORIES, spec
+from pulsebook.schema import PROCEDURE_CATEGORIES
 
 Db = Mapping[str, DataFrame]
 
@@ -57,14 +56,17 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e).cast("double") / MICROS_PER_DAY
 
 
-def current_invoices(db: Db) -> DataFrame:
-    """One row per invoice_id: its current version, taken whole.
+def current_invoices(db: Db, *details: str) -> DataFrame:
+    """One row per invoice_id: visit, times and amounts of its current version, and its ``details`` columns.
 
     Current means greatest paid_amount, then latest paid_at (NULL earliest), latest issued_at,
-    smallest total_amount, smallest visit_id.
+    smallest total_amount, smallest visit_id, greatest details. The ordering struct holds all of these, so
+    each value travels once.
     """
-    cols = spec("invoice").column_names
-    return latest_version(db["invoice"], "invoice_id", current_invoice_order(*cols), cols)
+    best = db["invoice"].groupBy("invoice_id").agg(F.max(current_invoice_order(*details)).alias("_best"))
+    return best.select("invoice_id", (-F.col("_best._neg_visit")).alias("visit_id"), F.col("_best._issued").alias("issued_at"),
+                       (-F.col("_best._neg_total")).alias("total_amount"), F.col("_best._paid").alias("paid_amount"),
+                       F.col("_best._paid_at").alias("paid_at"), *[F.col(f"_best.{c}") for c in details])
 
 
 # --------------------------------------------------------------------- billing
@@ -115,7 +117,7 @@ def receivables_aging(db: Db, as_of="2026-01-01") -> DataFrame:
 
 def payer_mix_monthly(db: Db) -> DataFrame:
     """Money received per payment month, payer type and method, from current invoices."""
-    cur = current_invoices(db).where((F.col("paid_amount") > 0) & F.col("paid_at").isNotNull())
+    cur = current_invoices(db, "invoice_status", "payment_method", "payer_type").where((F.col("paid_amount") > 0) & F.col("paid_at").isNotNull())
     out = (cur.groupBy(month_label("paid_at").alias("paid_month"),
                        norm_text("payer_type").alias("payer_type"),
                        norm_text("payment_method").alias("payment_method"))
@@ -230,7 +232,10 @@ def visit_status_rates(db: Db) -> DataFrame:
 
 def schedule_punctuality(db: Db, late_minutes: float = 15) -> DataFrame:
     """Start delay against schedule per department: mean delay and share started late."""
-    v = db["clinical_visit"].distinct().where(F.col("scheduled_start").isNotNull())
+    # Repeated rows are told by a digest, so that long notes stay out of the shuffle.
+    v = (db["clinical_visit"].where(F.col("scheduled_start").isNotNull())
+         .select("department_id", "scheduled_start", "visit_start", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("_row"))
+         .distinct())
     delay = minutes_between("scheduled_start", "visit_start")
     out = (v.withColumn("_delay", delay).groupBy("department_id")
            .agg(F.count(F.lit(1)).alias("scheduled_visits"),

@@ -56,7 +56,7 @@ class TableSpec:
     name: str
     columns: tuple[Column, ...]
     primary_key: tuple[str, ...]
-    unique: tuple[str, ...] = ()
+    unique: tuple[str | tuple[str, ...], ...] = ()  # a tuple of columns is unique as a whole
     enums: tuple[Enum, ...] = ()
     references: tuple[Reference, ...] = ()
     generated_key: str | None = None  # auto-numbered key column, if any
@@ -117,6 +117,7 @@ INVOICE_STATUSES = ("OPEN", "PARTIALLY_PAID", "PAID", "VOID")
 PAYMENT_METHODS = ("CASH", "CARD", "BANK_TRANSFER", "ONLINE")
 PAYER_TYPES = ("PATIENT", "INSURER")
 LINE_TYPES = ("PROCEDURE", "OTHER")
+PLAN_TYPES = ("PUBLIC", "PRIVATE", "SELF_PAY")
 
 DEPT_CODE_PREFIX = "BHC-"
 
@@ -340,9 +341,29 @@ _register(TableSpec(
 # Load order: every parent comes before its children.
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+# Kept by the staff office and the insurers, and not part of a clinic load.
+OUTSIDE_TABLES: dict[str, TableSpec] = {t.name: t for t in (
+    TableSpec(
+        "staff_assignment",
+        (_c("provider_id", LONG), _c("department_id", LONG), _c("start_date", DATE), _c("end_date", DATE, False)),
+        primary_key=("provider_id", "department_id", "start_date"),
+        references=(Reference("provider_id", "provider", "provider_id"),
+                    Reference("department_id", "department", "department_id")),
+    ),
+    TableSpec(
+        "insurance_plan",
+        (_c("plan_id", LONG), _c("payer_name", STR, width=120), _c("plan_name", STR, width=120),
+         _c("plan_type", STR, width=30)),
+        primary_key=("plan_id",),
+        unique=(("payer_name", "plan_name"),),
+        enums=(Enum("ck_plan_type", "plan_type", PLAN_TYPES),),
+        generated_key="plan_id",
+    ),
+)}
+
 
 def spec(name: str) -> TableSpec:
-    return TABLES[name]
+    return TABLES[name] if name in TABLES else OUTSIDE_TABLES[name]
 
 
 def children_of(parent: str) -> list[tuple[str, Reference]]:

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.schema import TABLE_NAMES, TABLES, spec
+from pulsebook.schema import OUTSIDE_TABLES, TABLE_NAMES, TABLES, spec
 
 
 def table_path(base: str, name: str) -> str:
@@ -40,7 +40,7 @@ class ClinicTables(Mapping):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.base is None or name not in TABLES:
+            if self.base is None or name not in TABLES | OUTSIDE_TABLES:
                 raise KeyError(name)
             self._frames[name] = scan_table(self.spark, self.base, name)
         return self._frames[name]

@@ -80,7 +80,11 @@ def run_changelog(updates: DataFrame, sink: str, checkpoint: str) -> None:
 
 def current_from_changelog(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The latest value of every key across all committed batches of a changelog sink."""
-    log = spark.read.parquet(sink)
+    return latest_of(spark.read.parquet(sink), keys)
+
+
+def latest_of(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key with the greatest ``batch_id``, without that column."""
     payload = [c for c in log.columns if c != "batch_id"]
     best = (log.groupBy(*keys)
             .agg(F.max(F.struct(F.col("batch_id").alias("_b"),
@@ -110,9 +114,10 @@ def department_billing_stream(spark: SparkSession, invoices: DataFrame, db: Mapp
                               sink: str, checkpoint: str) -> DataFrame:
     """Monthly department billing kept current while invoices stream in.
 
-    State is kept per (department, month, invoice) — counts and sums over joined rows — so
-    distinct invoices can be counted exactly; late invoices update their month's groups.
-    Returns the report over the current state.
+    The streaming state holds sums per (department, month, invoice), so that distinct invoices are counted exactly.
+    Each micro-batch stores its changed invoices by month under ``sink/invoices``, and writes the new rows of the
+    months they belong to, late ones too, to ``sink/months``. Only those months are read back. Returns the latest row
+    of every month.
     """
     v = db["clinical_visit"].select("visit_id", "department_id", "visit_start")
     d = db["department"].select("department_id", F.col("name").alias("department_name"))
@@ -121,12 +126,24 @@ def department_billing_stream(spark: SparkSession, invoices: DataFrame, db: Mapp
     state = (rows.groupBy("department_name", month_label("visit_start").alias("billing_month"),
                           "invoice_id")
              .agg(F.sum("total_amount").alias("billed"), F.sum("paid_amount").alias("paid")))
-    run_changelog(state, sink, checkpoint)
-    cur = current_from_changelog(spark, sink, ["department_name", "billing_month", "invoice_id"])
-    return (cur.groupBy("department_name", "billing_month")
-            .agg(F.count("invoice_id").alias("total_invoices"),
-                 F.sum("billed").alias("total_billed_amount"),
-                 F.sum("paid").alias("total_paid_amount")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"{sink}/invoices/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("billing_month").parquet(own)
+        stored = batch.sparkSession.read.schema(state.schema.add("batch_id", "long"))
+        months = [r.billing_month for r in stored.parquet(own).select("billing_month").distinct().collect()]
+        touched = F.col("billing_month").isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col("billing_month").isNull()
+        log = stored.parquet(f"{sink}/invoices").where(touched & (F.col("batch_id") <= batch_id))
+        (latest_of(log, ["department_name", "billing_month", "invoice_id"])
+         .groupBy("department_name", "billing_month")
+         .agg(F.count("invoice_id").alias("total_invoices"), F.sum("billed").alias("total_billed_amount"),
+              F.sum("paid").alias("total_paid_amount"))
+         .write.mode("overwrite").parquet(f"{sink}/months/batch_id={batch_id}"))
+
+    _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return current_from_changelog(spark, f"{sink}/months", ["department_name", "billing_month"])
 
 
 def hourly_visit_counts_stream(spark: SparkSession, visits: DataFrame, sink: str, checkpoint: str) -> DataFrame:

@@ -8,7 +8,9 @@ from collections import Counter
 
 import duckdb
 
-from pulsebook.schema import TABLE_NAMES
+from pulsebook.schema import OUTSIDE_TABLES, TABLE_NAMES
+
+ALL_TABLES = (*TABLE_NAMES, *OUTSIDE_TABLES)
 
 
 def norm(v):
@@ -28,14 +30,14 @@ def rows_of(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def duck_connect(base: str, tables=TABLE_NAMES):
+def duck_connect(base: str, tables=ALL_TABLES):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 
 
-def duck_rows(base: str, sql: str, tables=TABLE_NAMES) -> Counter:
+def duck_rows(base: str, sql: str, tables=ALL_TABLES) -> Counter:
     con = duck_connect(base, tables)
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
 

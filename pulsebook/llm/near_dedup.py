@@ -139,10 +139,9 @@ def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
                .select("key", F.col("mixed").bitwiseXOR(F.xxhash64("key")).alias("leader")))
     pairs = written(members.join(leaders, "key").where("id <> leader")
                     .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
-    texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    texts = written(texts.join(signed.select("id", "same"), ["id", "same"], "left_semi").select("id", "text"), "pair-texts")
-    return (pairs.join(texts.withColumnRenamed("id", "a"), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+    # Both joins read the same shuffle of texts by id.
+    return (pairs.join(docs.select(F.col("id").alias("a"), "text"), "a")
+            .join(docs.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
             .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
 
 

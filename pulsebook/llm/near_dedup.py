@@ -10,7 +10,8 @@ Documents that agree in all ``ROWS`` coordinates of a band share a bucket. In ea
 band to band lead, all others are compared with them on their full texts, and pairs of similarity
 ``MIN_SIMILARITY`` or more are linked. A bucket of any size thus gives at most two pairs a member. A link
 between two documents is missed only if no band joins them through a leader: with 32 bands about once in ten thousand
-pairs at a similarity of exactly 0.8, and far more rarely above. Groups are what the links connect.
+pairs at a similarity of exactly 0.8, and far more rarely above. It is likelier for a pair among hundreds of documents that are
+nearly, but not quite, similar enough, since these crowd its buckets. Groups are what the links connect.
 """
 
 from __future__ import annotations

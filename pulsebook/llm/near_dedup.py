@@ -130,7 +130,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """(a, b): documents of different texts found similar. ``signed`` has one row (id, bands) for each text."""
+    """(a, b): documents of different texts found similar, b being a leader of a bucket that holds a. An a has at most two
+    rows a band. ``signed`` has one row (id, bands) for each text."""
     members = signed.select("id", F.explode("bands").alias("key"))
     # Mixed with its bucket's key, another member comes out smallest in each band.
     order = F.col("id").bitwiseXOR(F.xxhash64("key"))
@@ -138,14 +139,29 @@ def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
                .where("low <> high")
                .select("key", F.explode(F.array("low", "high")).alias("mixed"))
                .select("key", F.col("mixed").bitwiseXOR(F.xxhash64("key")).alias("leader")))
-    pairs = written(members.join(leaders, "key").where("id <> leader")
-                    .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
+    # Two that lead each other make one pair.
+    found = (members.join(leaders, "key").where("id <> leader")
+             .groupBy(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high"))
+             .agg(F.min("id").alias("a")))
+    pairs = written(found.select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b")),
+                    "pairs")
     # Both joins read the same shuffle of texts by id.
     return (pairs.join(docs.select(F.col("id").alias("a"), "text"), "a")
             .join(docs.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
             .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
 
 
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) that connect the same documents.
+
+    Each a and its partners are tied to the smallest partner instead. The members of a large group have their
+    leaders in common, so nearly all of the new links are the same ones and fall together.
+    """
+    near = links.groupBy("a").agg(F.collect_set("b").alias("near"))
+    return (near.select(F.explode(F.concat(F.array("a"), "near")).alias("a"), F.array_min("near").alias("b"))
+            .where("a <> b").distinct())
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, group_id) for every row: the smallest id among the documents that exact or near copies connect.
 
@@ -158,7 +174,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = written(rows.mapInArrow(_sign, "id long, same binary, bands array<long>"), "signatures")
     first = written(signed.groupBy("same").agg(F.min("id").alias("id")), "texts")
     one = signed.join(first, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
-    found = written(links(rows, one), "near-links")
+    found = written(thinned(links(rows, one)), "near-links")
     twice = signed.join(first.withColumnRenamed("id", "b"), "same").where("id <> b").select(F.col("id").alias("a"), "b")
     again = signed.groupBy("id").agg(F.min("same").alias("x"), F.max("same").alias("y")).where("x <> y").select("id")
     more = twice.join(again.withColumnRenamed("id", "a"), "a", "left_semi")

@@ -9,6 +9,7 @@ import pytest
 
 from pulsebook.llm import (fingerprints, html_extraction, language_id, language_model, line_dedup, near_dedup, packing,
                            quality_rules, secret_scan, source_mixing)
+from pulsebook.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -54,6 +55,16 @@ def test_near_duplicates_share_the_smallest_id(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 10}
 
 
+def test_thinned_links_connect_the_same_documents(spark):
+    leaders, members = range(8), range(100, 400)
+    pairs = [(m, leader) for m in members for leader in leaders if (m + leader) % 3] + [(500, 501), (502, 501), (503, 504)]
+    thin = [tuple(r) for r in near_dedup.thinned(spark.createDataFrame(pairs, "a long, b long")).collect()]
+    assert len(thin) <= len(members) + len(leaders) ** 2 + 3
+    groups = connected_components(spark.createDataFrame(thin, "a long, b long")).collect()
+    assert {r.node: r.component for r in groups} == dict.fromkeys([*leaders, *members], 0) | {
+        500: 500, 501: 500, 502: 500, 503: 503, 504: 503}
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 

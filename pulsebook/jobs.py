@@ -385,6 +385,20 @@ def receivables_rollforward(spark: SparkSession, base: str) -> DataFrame:
     return payers_and_staff.receivables_rollforward(load_db(spark, base))
 
 
+def provider_double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    from pulsebook.plans import scheduling
+
+    return scheduling.provider_double_bookings(load_db(spark, base))
+
+
+def research_extract(spark: SparkSession, base: str) -> DataFrame:
+    """The extract under the secret kept in the work folder, so that later extracts use the same patient codes."""
+    from pulsebook.plans import research
+    from pulsebook.session import stable_dir
+
+    return research.research_extract(load_db(spark, base), research.stored_secret(spark, stable_dir(spark, "research_secret")))
+
+
 def payer_plan_mix(spark: SparkSession, base: str) -> DataFrame:
     return payers_and_staff.payer_plan_mix(load_db(spark, base))
 

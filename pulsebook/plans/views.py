@@ -30,11 +30,16 @@ VIEWS = {
 TABLES = ("department", "patient", "clinical_visit", "visit_vitals", "invoice")
 
 
-def register_views(spark: SparkSession, base: str) -> list[str]:
-    """Create or replace both views over the tables stored under ``base``."""
+def register_views(spark: SparkSession, base: str, shared: bool = False) -> list[str]:
+    """Create or replace both views over the tables stored under ``base``.
+
+    Shared views are kept in the catalog's current database: every session of that catalog reads them, and they
+    outlive this one. Others belong to this session alone.
+    """
+    kind = "VIEW" if shared else "TEMPORARY VIEW"
     stored = {name: f"parquet.`{table_path(base, name)}`" for name in TABLES}
     for name, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**stored)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query.format(**stored)}")
     return list(VIEWS)
 
 

@@ -8,15 +8,19 @@ ranks low enough to fill the signature are thrown, so a document costs about as
 
 Documents that agree in all ``ROWS`` coordinates of a band share a bucket. In each bucket two members that differ from
 band to band lead, all others are compared with them on their full texts, and pairs of similarity
-``MIN_SIMILARITY`` or more are linked. A bucket of any size thus gives at most two pairs a member. A link
-between two documents is missed only if no band joins them through a leader: with 32 bands about once in ten thousand
-pairs at a similarity of exactly 0.8, and far more rarely above. It is likelier for a pair among hundreds of documents that are
-nearly, but not quite, similar enough, since these crowd its buckets. Groups are what the links connect.
+``MIN_SIMILARITY`` or more are linked. That settles every bucket whose members are then connected.
+
+The others hold documents that are nearly, but not quite, similar enough, such as many fillings of one template, and two near copies
+among them may have met no common leader. These documents are divided anew by trees, each of which asks for more and more
+coordinates in an order of its own until a part is small enough to compare all its texts. A document goes through
+further trees until a near copy of it would have been missed by all of them only once in ten thousand times. With 32
+bands the same holds outside such crowds, for pairs at a similarity of exactly 0.8; above, misses are far rarer. Groups are
+what the links connect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,10 @@ COORDINATES = BANDS * ROWS
 #: Darts a document throws on the first try, enough to fill all coordinates nearly always.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 DART_BATCH_BYTES = 4 << 20
+#: Trees that divide a crowd at a time, the coordinates they have asked for at each level, and the texts of a part that are all compared.
+TREES, PART = 32, 32
+DEPTHS = (6, 8, 10, 12, 15, 18, 22, 27, 34, 48, 80, COORDINATES)
+MISSED = 1e-4
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,6 +137,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(alike))
 
 
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough. Both joins read the same shuffle of texts by id."""
+    return (pairs.join(docs.select(F.col("id").alias("a"), "text"), "a")
+            .join(docs.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+            .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
+
+
 def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """(a, b): documents of different texts found similar, b being a leader of a bucket that holds a. An a has at most two
     rows a band. ``signed`` has one row (id, bands) for each text."""
@@ -145,10 +160,77 @@ def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
              .agg(F.min("id").alias("a")))
     pairs = written(found.select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b")),
                     "pairs")
-    # Both joins read the same shuffle of texts by id.
-    return (pairs.join(docs.select(F.col("id").alias("a"), "text"), "a")
-            .join(docs.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-            .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
+    return _similar(pairs, docs)
+
+
+def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each text and tree with the keys of the parts that hold the text, level by level. Each turn has signatures and
+    trees of its own."""
+    order = np.random.default_rng(turn).permuted(np.tile(np.arange(COORDINATES), (TREES, 1)), axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", DART_BATCH_BYTES):
+            text, element, weight = shingles(batch.column("text"))
+            signature = dart_signatures(text, mix64(element ^ mix64(np.array([turn], np.uint64))), weight, len(batch))
+            keys = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (len(batch), TREES))
+            levels = []
+            for i in range(COORDINATES):
+                keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, order[:, i]])
+                if i + 1 in DEPTHS:
+                    levels.append(keys)
+            ends = np.arange(0, keys.size * len(DEPTHS) + 1, len(DEPTHS), dtype=np.int32)
+            path = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(levels, axis=2).view(np.int64).ravel()))
+            row = pa.array(np.repeat(np.arange(len(batch)), TREES))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("component").take(row), path],
+                                             ["id", "component", "path"])
+
+    return run
+
+
+def _divided(paths: DataFrame) -> DataFrame:
+    """(id, component, key, level, size, mixed, lead): for each text and tree the largest part that needs no more division, because it is
+    small, or connected already, or its texts agree in everything."""
+    rows = (paths.select("id", "component", "path", F.posexplode("path").alias("level", "key"))
+            .select("id", "component", "level", "key", F.get("path", F.col("level") - 1).alias("parent")))
+    parts = (rows.groupBy("key").agg(F.min("level").alias("level"), F.min("parent").alias("parent"), F.count("*").alias("size"),
+                                     (F.min("component") < F.max("component")).alias("mixed"), F.min("id").alias("lead"))
+             .where((F.col("size") <= PART) | ~F.col("mixed") | (F.col("level") == len(DEPTHS) - 1)))
+    parts = written(parts, "parts")
+    largest = parts.join(parts.select(F.col("key").alias("parent")), "parent", "left_anti").drop("parent")
+    return rows.drop("level", "parent").join(largest, "key")
+
+
+def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
+    """(a, b): components that similar texts of a crowd connect; None if there is no crowd.
+
+    ``crowd`` has the (id, component) of its documents and ``texts`` their (id, text).
+    """
+    found, turn = None, 0
+    crowd = written(crowd.withColumn("trust", F.lit(0.0)), "crowd")
+    while not crowd.isEmpty():
+        turn += 1
+        paths = written(texts.join(crowd.select("id", "component"), "id").select("id", "component", "text")
+                        .mapInArrow(_paths(turn), "id long, component long, path array<long>"), "paths")
+        parts = written(_divided(paths), "divided")
+        near = (parts.where(f"mixed AND size <= {PART}").groupBy("key").agg(F.collect_set(F.struct("component", "id")).alias("near"))
+                .select(F.explode("near").alias("one"), "near")
+                .select("one", F.explode(F.filter("near", lambda other: other["component"] > F.col("one.component"))).alias("other"))
+                .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
+        same = parts.where(f"mixed AND size > {PART} AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
+        alike = _similar(written(near.unionAll(same).distinct(), "pairs"), texts)
+        of = crowd.select("id", "component")
+        joined = written(alike.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").where("x <> y")
+                         .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "crowd-links")
+        found = joined if found is None else found.unionAll(joined)
+        # How surely a near copy shares one of the parts so far, as -log of the chance that it shares none.
+        depth = F.element_at(F.array(*map(F.lit, DEPTHS)), F.col("level") + 1)
+        more = parts.groupBy("id").agg(F.sum(-F.log1p(-F.pow(F.lit(MIN_SIMILARITY), depth))).alias("more"))
+        left = (crowd.join(more, "id").withColumn("trust", F.col("trust") + F.col("more")).drop("more")
+                .where(F.col("trust") < -np.log(MISSED)))
+        merged = connected_components(joined).toDF("component", "merged")
+        crowd = written(left.join(merged, "component", "left")
+                        .select("id", F.coalesce("merged", "component").alias("component"), "trust"), "crowd")
+    return found
 
 
 def thinned(links: DataFrame) -> DataFrame:
@@ -179,8 +261,18 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     again = signed.groupBy("id").agg(F.min("same").alias("x"), F.max("same").alias("y")).where("x <> y").select("id")
     more = twice.join(again.withColumnRenamed("id", "a"), "a", "left_semi")
     groups = connected_components(found.unionAll(more))
-    of_text = (first.join(groups, F.col("id") == F.col("node"), "left")
-               .select("same", F.coalesce("component", "id").alias("group_id")))
+    of_text = first.join(groups, F.col("id") == F.col("node"), "left").select("same", "id", F.coalesce("component", "id").alias("group_id"))
+    # Up to three members of a bucket have all been compared.
+    members = (one.join(of_text.select("same", F.col("group_id").alias("component")), "same")
+               .select("id", "component", F.explode("bands").alias("key")))
+    crowded = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("size > 3 AND low < high").select("key"))
+    crowd = written(members.join(crowded, "key", "left_semi").groupBy("id").agg(F.min("component").alias("component")), "crowded")
+    if not crowd.isEmpty():
+        texts = written(rows.join(crowd.select("id"), "id", "left_semi").dropDuplicates(["id", "same"]).select("id", "text"), "crowd-texts")
+        merged = connected_components(crowd_links(texts, crowd)).toDF("group_id", "merged")
+        of_text = of_text.join(merged, "group_id", "left").withColumn("group_id", F.coalesce("merged", "group_id"))
+    of_text = of_text.select("same", "group_id")
     return signed.select("id", "same").join(of_text, "same", "left").select(F.col("id").alias(id_col), "group_id")
 
 

@@ -55,6 +55,18 @@ def test_near_duplicates_share_the_smallest_id(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 10}
 
 
+def test_near_copies_in_a_crowd_of_one_template_are_found(spark):
+    """600 fillings of one template, about 0.7 alike, and 40 of them with a near copy."""
+    def filled(number: int, last: str = "") -> str:
+        return prose(3, 150) + " " + " ".join(f"f{number}x{i}" for i in range(30)) + last
+
+    copies = {1000 + i: i * 15 for i in range(40)}
+    rows = [(i, filled(i)) for i in range(600)] + [(c, filled(i, " x" * 12)) for c, i in copies.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = {r.doc_id: r.group_id for r in near_dedup.group_near_duplicates(table).collect()}
+    assert groups == {i: i for i in range(600)} | copies
+
+
 def test_thinned_links_connect_the_same_documents(spark):
     leaders, members = range(8), range(100, 400)
     pairs = [(m, leader) for m in members for leader in leaders if (m + leader) % 3] + [(500, 501), (502, 501), (503, 504)]

@@ -1,7 +1,7 @@
 """Secret scan: find strings that look like credentials, and remove false positives with a random forest.
 
-A candidate is a run of at least ``MIN_LENGTH`` characters of keys and tokens with a digit in it. That also finds order
-numbers, checksums and file names. A forest learnt from labelled findings tells them apart by the candidate's length, how its
+A candidate is any value assigned to a name, quoted or not, and any other run of at least ``MIN_LENGTH`` characters of keys and
+tokens. That also finds settings, order numbers, checksums and file names. A forest learnt from labelled findings tells them apart by the candidate's length, how its
 characters change between small letters, capitals, digits and signs, how much of it dictionary words cover, the path it was
 found under, and the words beside it.
 """
@@ -28,6 +28,9 @@ from pulsebook.session import written
 
 MIN_LENGTH = 16
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=\-]{{{MIN_LENGTH},}}")
+#: What stands between a name and its value, and the value: in quotes, or up to white space or a quote.
+ASSIGNS = re.compile(r"(?:(?<=[\w\"'\])])|(?<=[\w\"'\])][ \t]))(?::=|=>|[=:](?![=:]|//))[ \t]*(?:(?:bearer|basic|token)[ \t]+)?|\bbearer[ \t]+", re.I)
+VALUE = re.compile(r""""((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|([^\s"']+)""")
 CONTEXT = 60
 WORD_BUCKETS, PATH_BUCKETS = 32, 8
 #: Labelled findings that the forest is learnt from, at most.
@@ -70,6 +73,25 @@ def features(value: str, before: str, after: str, path: str, words: frozenset[st
             "=" in before[-4:] or ":" in before[-4:], *changes, *near, *place]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every candidate, in order."""
+    found, at, free = set(), 0, 0
+    while assigned := ASSIGNS.search(text, at):
+        at = assigned.end()
+        if value := VALUE.match(text, at):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                end = start + len(value[3].rstrip(",;")) or end
+            found.add((start, end))
+            # A quoted value may hold names and values itself.
+            at = value.end() if value.lastindex == 3 else start
+            if start >= free and not re.search(r"\s", text[start:end]):
+                found.update(run.span() for run in CANDIDATE.finditer(text, free, start))
+                free = end
+    found.update(run.span() for run in CANDIDATE.finditer(text, free))
+    return sorted(span for span in found if span[0] < span[1])
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
                     vocabulary: str | None = None) -> DataFrame:
     """(doc_id, start, length, before, after, features) of every candidate in every whole text. ``start`` counts from 0."""
@@ -79,12 +101,10 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in slices(batches, "text"):
             rows = []
             for ident, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for found in CANDIDATE.finditer(text or ""):
-                    value, (start, end) = found.group(), found.span()
-                    if any(map(str.isdigit, value)):
-                        before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-                        rows.append((ident, start, end - start, before, after,
-                                     [float(x) for x in features(value, before, after, path or "", words)]))
+                for start, end in candidates(text or ""):
+                    value, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+                    rows.append((ident, start, end - start, before, after,
+                                 [float(x) for x in features(value, before, after, path or "", words)]))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
     ident = docs.select(F.col(f"`{id_col}`").cast("string").alias("doc_id"), F.col(f"`{text_col}`").alias("text"),

@@ -165,6 +165,12 @@ def test_secret_candidates_cover_whole_texts(spark):
     assert [(r.doc_id, r.start, r.length, r.is_secret) for r in found] == [(1, 25009, 20, True)]
 
 
+def test_assigned_values_are_candidates_whatever_they_hold():
+    # The credentials are made up for this test.
+    text = """password = "pa!s@s" API_KEY=hunter {"key": "abcdefgh"} Authorization: Bearer xyz, see QWERTYUIOPASDFGHJKL"""
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == ["pa!s@s", "hunter", "abcdefgh", "xyz", "QWERTYUIOPASDFGHJKL"]
+
+
 def test_fingerprints_of_shared_halves(docs):
     found = docs.select("doc_id", fingerprints.anchors(docs.text).alias("a"))
     other = found.toDF("other_id", "b")

@@ -5,7 +5,8 @@ depends on the run alone and not on what stands around it, so two documents that
 the same anchors in it, in the same order. On average one run in two is an anchor. The fingerprint lists the
 hashes of all anchors of the whole text in order.
 
-Everything is SQL expressions. A text of fewer words than a run has one anchor, its whole sequence of words.
+Everything is SQL expressions. A text without such a run, or of fewer words than a run, has one anchor, its whole sequence of
+words. In scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 RUN = 5
 PAIRS = RUN - 1
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Characters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (r"[\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,7 +31,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def anchors(text: Column) -> Column:
     """The hashes of a text's anchors in order, as array<int>; empty for a null or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    trimmed = F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 "), F.lit(WHITE_SPACE))
 
     def of_pairs(pairs: Column) -> Column:
         def chosen(i: Column) -> Column:
@@ -39,7 +43,9 @@ def anchors(text: Column) -> Column:
 
     def of_words(words: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
-        return F.when(F.size(words) < RUN, F.array(F.hash(words))).otherwise(_let(pairs, of_pairs))
+        whole = F.array(F.hash(words))
+        return F.when(F.size(words) < RUN, whole).otherwise(
+            _let(_let(pairs, of_pairs), lambda found: F.when(F.size(found) == 0, whole).otherwise(found)))
 
     return F.when(trimmed == "", F.array().cast("array<int>")).otherwise(
         _let(F.split(trimmed, r"[\x20\x09-\x0D]+"), of_words))
@@ -51,6 +57,6 @@ def fingerprint(found: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Twice the number of shared anchors over the number of both, from 0 to 1; 1 for two texts without any."""
+    """Twice the number of shared anchors over the number of both, from 0 to 1; 1 for two blank texts."""
     total = F.size(F.array_distinct(one)) + F.size(F.array_distinct(other))
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(one, other)) / total)

@@ -171,6 +171,15 @@ def test_assigned_values_are_candidates_whatever_they_hold():
     assert [text[a:b] for a, b in secret_scan.candidates(text)] == ["pa!s@s", "hunter", "abcdefgh", "xyz", "QWERTYUIOPASDFGHJKL"]
 
 
+def test_short_and_unspaced_texts_have_fingerprints(spark):
+    rows = [(i, f"a{i} b{i} c{i} d{i} e{i}") for i in range(40)]
+    table = spark.createDataFrame(rows, "id long, text string")
+    assert len({tuple(r[0]) for r in table.select(fingerprints.anchors(table.text)).collect()} - {()}) == 40
+    one = "".join(chr(0x4E00 + 37 * i) for i in range(100))
+    pair = spark.createDataFrame([(one, one[:50] + "\u3042" + one[50:])], "a string, b string")
+    assert 0.8 < pair.select(fingerprints.likeness(fingerprints.anchors(pair.a), fingerprints.anchors(pair.b))).first()[0] < 1
+
+
 def test_fingerprints_of_shared_halves(docs):
     found = docs.select("doc_id", fingerprints.anchors(docs.text).alias("a"))
     other = found.toDF("other_id", "b")

@@ -38,8 +38,13 @@ WAYS = {"html", "body", "div", "section", "table", "tbody", "tr", "td", "center"
 
 
 def is_aside(node: Node, in_story: bool) -> bool:
-    """Whether an element is no part of the article. A header counts as its part only inside the story."""
-    names = re.split(r"[^a-z]+", node.names)
+    """Whether an element is no part of the article. A header counts as its part only inside the story.
+
+    Names never rule out what holds the story, and another article only if one of them says just that, as for a comment.
+    """
+    if node.holds_story:
+        return node.tag in ASIDE or node.hidden
+    names = node.names.split() if node.tag == "article" else re.split(r"[^a-z]+", node.names)
     return (node.tag in ASIDE or node.hidden or not ASIDE_NAMES.isdisjoint(names)
             or not in_story and (node.tag == "header" or "header" in names))
 

@@ -157,6 +157,12 @@ def test_pages_lose_what_surrounds_the_article(spark):
     assert {r.page_id: r.text for r in html_extraction.extract_text(pages).collect()} == {1: "Tést One two three four", 2: "", 3: ""}
 
 
+def test_names_of_what_holds_the_article_do_not_drop_it():
+    page = ('<body class="has-sidebar"><div class="sidebar">Links</div><div class="with-sidebar"><article class="post comments-open"><p>The story'
+            '</p></article><div id="comments"><article class="comment">Nice</article></div></div></body>')
+    assert html_extraction.extract(page, html_extraction.induce([page])) == html_extraction.extract(page, None) == "The story"
+
+
 def test_secret_candidates_cover_whole_texts(spark):
     # The credential is made up for this test.
     text = "word " * 5000 + 'token = "9f8e7d6c5b4a39281706"'

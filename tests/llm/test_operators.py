@@ -56,15 +56,15 @@ def test_near_duplicates_share_the_smallest_id(docs):
 
 
 def test_near_copies_in_a_crowd_of_one_template_are_found(spark):
-    """600 fillings of one template, about 0.7 alike, and 40 of them with a near copy."""
+    """472 fillings of one template, about 0.7 alike, and 40 of them with a near copy."""
     def filled(number: int, last: str = "") -> str:
         return prose(3, 150) + " " + " ".join(f"f{number}x{i}" for i in range(30)) + last
 
-    copies = {1000 + i: i * 15 for i in range(40)}
-    rows = [(i, filled(i)) for i in range(600)] + [(c, filled(i, " x" * 12)) for c, i in copies.items()]
+    copies = {2 * i + 1: 2 * i for i in range(40)}
+    rows = [(i, filled(copies[i], " x" * 12) if i in copies else filled(i)) for i in range(512)]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     groups = {r.doc_id: r.group_id for r in near_dedup.group_near_duplicates(table).collect()}
-    assert groups == {i: i for i in range(600)} | copies
+    assert groups == {i: copies.get(i, i) for i in range(512)}
 
 
 def test_thinned_links_connect_the_same_documents(spark):

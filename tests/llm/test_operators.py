@@ -56,12 +56,12 @@ def test_near_duplicates_share_the_smallest_id(docs):
 
 
 def test_near_copies_in_a_crowd_of_one_template_are_found(spark):
-    """472 fillings of one template, about 0.7 alike, and 40 of them with a near copy."""
-    def filled(number: int, last: str = "") -> str:
-        return prose(3, 150) + " " + " ".join(f"f{number}x{i}" for i in range(30)) + last
+    """312 fillings of one template, about 0.7 alike, and 200 of them with a copy that is 0.82 like them."""
+    def filled(number: int, other: int) -> str:
+        return prose(3, 150) + " " + " ".join(f"f{number if i < 13 else other}x{i}" for i in range(30))
 
-    copies = {2 * i + 1: 2 * i for i in range(40)}
-    rows = [(i, filled(copies[i], " x" * 12) if i in copies else filled(i)) for i in range(512)]
+    copies = {2 * i + 1: 2 * i for i in range(200)}
+    rows = [(i, filled(copies.get(i, i), i)) for i in range(512)]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     groups = {r.doc_id: r.group_id for r in near_dedup.group_near_duplicates(table).collect()}
     assert groups == {i: copies.get(i, i) for i in range(512)}

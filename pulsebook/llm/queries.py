@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebook.llm import html_extraction, language_id, language_model, line_dedup, near_dedup, packing, quality_rules, source_mixing
+from pulsebook.llm import (html_extraction, language_id, language_model, line_dedup, near_dedup, packing, phrases, quality_rules,
+                           source_mixing)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,8 @@ def score_document_texts(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language_id.in_fold(F.col("doc_id"), 1)
     return language_model.score(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language in the documents."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))

@@ -31,9 +31,9 @@ SCORE_SCALE = 2_000_000
 BREAKS = "[.,;:!?\n-\r]+"
 BREAK = "."
 BITMAP_BITS = 1 << 26
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 #: Phrases of one group that may wait to be united.
-UNITE_AT = 1 << 20
+UNITE_AT = 1 << 18
 TRANSDUCER = "lang string, part int, words array<string>, labels array<array<int>>, parents array<array<int>>, counts array<long>"
 COUNTED = "lang string, phrase string, n_words int, a long, bucket long"
 
@@ -217,7 +217,7 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
                         F.coalesce(F.col(f"`{lang_col}`"), F.lit("und")).alias("lang"))
-    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels, bitmap = [], None
     for length in range(1, max_words + 1):
         level = written(_count_length(texts, length, bitmap, groups, least), f"phrases-of-{length}")

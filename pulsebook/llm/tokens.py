@@ -70,7 +70,10 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ``ids[offsets[i]:offsets[i + 1]]``."""
         codes, offsets, vocabulary = split_words(texts)
-        cut = pc.replace_substring_regex(pc.ascii_lower(vocabulary), r"([\pL\pN])([.,!?;:]+)$", r"\1 \2")
+        lower = pc.ascii_lower(vocabulary)
+        cut = pc.replace_substring_regex(lower, r"([\pL\pN])([.,!?;:]+)$", r"\1 \2")
+        # The small letter of \u0130 ends in a dot of its own, which goes with the punctuation behind it.
+        cut = pc.if_else(pc.match_substring(vocabulary, "\u0130"), lower, cut)
         part_codes, part_offsets, parts = split_words(cut)
         place = self._look_up(parts)[part_codes]
         words = take_runs(self.ids, self.starts[place], self.lengths[place])

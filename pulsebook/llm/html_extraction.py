@@ -20,33 +20,47 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsebook.llm.page_trees import INLINE, Node, match, parse
+from pulsebook.llm.page_trees import ASIDE, BORDER, INLINE, Node, match, parse
 from pulsebook.session import written
 
 #: Distinct pages that a host's wrapper is learnt from, at most.
 PAGES_A_HOST = 8
 #: Pages a wrapper needs before an unchanging text inside the slot counts as template.
 PAGES_FOR_CONSTANTS = 5
-ASIDE = set("head title script style noscript template nav aside footer form button select textarea iframe svg canvas object "
-            "dialog menu".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation "
                   "breadcrumb breadcrumbs cookie cookies consent notice notices alert popup modal overlay share sharing social "
                   "related recommended comment comments disqus reply replies footer contentinfo complementary subscribe newsletter "
                   "login search widget toolbar pagination pager".split())
+#: What names like these are often joined with, as in sidebar-left or comments-area.
+PLACE_NAMES = set("left right top bottom inner outer main site page post area box block list item items section wrapper wrap container "
+                  "bar slot unit links buttons primary secondary mobile desktop js".split())
+#: Elements of running text, which names never rule out.
+TEXTUAL = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption".split()) | INLINE
 STORY = {"article", "main"}
 WAYS = {"html", "body", "div", "section", "table", "tbody", "tr", "td", "center", *STORY}
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of an element's names says that it is no part of an article: such a word, alone or with a place."""
+    for name in names.split():
+        words = set(filter(None, re.split(r"[^a-z]+", name)))
+        if not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
 def is_aside(node: Node, in_story: bool) -> bool:
     """Whether an element is no part of the article. A header counts as its part only inside the story.
 
-    Names never rule out what holds the story, and another article only if one of them says just that, as for a comment.
+    Names never rule out what holds the story or running text, and another article only if one of them says just that, as for a comment.
     """
-    if node.holds_story:
-        return node.tag in ASIDE or node.hidden
-    names = node.names.split() if node.tag == "article" else re.split(r"[^a-z]+", node.names)
-    return (node.tag in ASIDE or node.hidden or not ASIDE_NAMES.isdisjoint(names)
-            or not in_story and (node.tag == "header" or "header" in names))
+    if node.tag in ASIDE or node.hidden:
+        return True
+    if node.holds_story or in_story and node.tag in TEXTUAL:
+        return False
+    if node.tag == "article":
+        return not ASIDE_NAMES.isdisjoint(node.names.split())
+    return names_aside(node.names) or not in_story and (node.tag == "header" or "header" in re.split(r"[^a-z]+", node.names))
 
 
 def blocks(node: Node, in_story: bool = False) -> list[str]:
@@ -59,14 +73,14 @@ def blocks(node: Node, in_story: bool = False) -> list[str]:
                 parts.append(child)
             elif not is_aside(child, inside):
                 inline = child.tag in INLINE
-                parts.append("" if inline else "\0")
+                parts.append("" if inline else BORDER)
                 walk(child, inside or child.tag in STORY)
-                parts.append("" if inline else "\0")
+                parts.append("" if inline else BORDER)
             elif child.tag not in INLINE:
-                parts.append("\0")
+                parts.append(BORDER)
 
     walk(node, in_story or node.tag in STORY)
-    return [text for part in "".join(parts).split("\0") if (text := " ".join(part.split()))]
+    return [text for part in "".join(parts).split(BORDER) if (text := " ".join(part.split()))]
 
 
 def _size(node: Node, in_story: bool) -> int:

@@ -163,6 +163,18 @@ def test_names_of_what_holds_the_article_do_not_drop_it():
     assert html_extraction.extract(page, html_extraction.induce([page])) == html_extraction.extract(page, None) == "The story"
 
 
+def test_names_do_not_drop_running_text():
+    assert html_extraction.extract('<article><p class="social-science">One</p><p class="alert-text">Two</p></article>', None) == "One Two"
+    assert html_extraction.extract('<div class="content-with-sidebar"><p>Text</p></div><div class="sidebar-left">Links</div>', None) == "Text"
+
+
+def test_deeply_nested_pages_give_their_text():
+    page = "<article>" + "<div>" * 5000 + "One <b>tw</b>o<script>x</script><p>three" + "</div>" * 5000 + "<p>four</article>"
+    unclosed = "<main>" + "<font>x" * 3000 + "<p>end</main>"
+    for html, text in ((page, "One two three four"), (unclosed, "x" * 3000 + " end")):
+        assert html_extraction.extract(html, html_extraction.induce([html, html + "<p>more"])) == text
+
+
 def test_secret_candidates_cover_whole_texts(spark):
     # The credential is made up for this test.
     text = "word " * 5000 + 'token = "9f8e7d6c5b4a39281706"'

@@ -3,9 +3,10 @@ carried into every referencing table.
 
 Parquet tables take no ``DELETE`` or ``UPDATE``, so each action takes a ``DataFrame`` of
 keys, computes the new version of every affected table with joins against those keys, and
-writes each changed table to a **new folder** (never over the version being read). The
-request is checked in full before anything is written: a restrict violation or a clashing key
-mapping changes nothing.
+writes what changed to a **new folder** (never over the version being read). Of tables stored in
+parts (:mod:`pulsebook.sources.parted`) only the parts that hold a requested key are written anew;
+other tables are written whole. The request is checked in full before anything is written: a
+restrict violation or a clashing key mapping changes nothing.
 
 Key sets are joined, never collected: adaptive execution broadcasts them when they are small
 and shuffles both sides when they are not.
@@ -13,13 +14,15 @@ and shuffles both sides when they are not.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsebook.schema import children_of, spec
+from pulsebook.session import written
+from pulsebook.sources.parted import PartedTables
 from pulsebook.sources.tables import new_version_dir
 
 Db = Mapping[str, DataFrame]
@@ -84,56 +87,60 @@ def _write_version(df: DataFrame, table: str, root: str) -> DataFrame:
     return df.sparkSession.read.schema(spec(table).schema).parquet(path)
 
 
-def delete(db: Db, table: str, keys: DataFrame, root: str) -> ActionResult:
+def _changed(db: Db, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], root: str | None,
+             moved: Column | None = None) -> tuple[DataFrame, int]:
+    """(new version of a table, rows it lost). ``keys`` are the values of ``column`` whose rows change."""
+    if isinstance(db, PartedTables):
+        before, after = db.rewrite(table, column, keys, change, moved)
+        return db[table], before - after
+    new = _write_version(change(db[table]), table, root)
+    return new, db[table].count() - new.count()
+
+
+def delete(db: Db, table: str, keys: DataFrame, root: str | None = None) -> ActionResult:
     """Delete the rows of ``table`` whose key is requested, with the declared actions.
 
     Restrict references are checked first and any hit raises :class:`RestrictViolation`
     before anything is written. Cascade children lose their referencing rows and set-null
-    children keep their rows with the reference cleared; nothing cascades deeper. Changed
-    tables are written as new versions under ``root``. The summary has one row per touched
-    table: table_name, rows_removed, rows_left.
+    children keep their rows with the reference cleared; nothing cascades deeper. Parted tables
+    change in place, others are written as new versions under ``root``. The summary has one row
+    per touched table: table_name, rows_removed (for set null: references cleared), rows_left.
     """
     spark = db[table].sparkSession
     key = _key_col(table)
     req = _requested(keys, key)
     if not blocked_deletes(db, table, req).isEmpty():
         raise RestrictViolation(f"delete from {table} is blocked by restrict references")
+    req = written(req, "delete-request")  # the request may read tables that are about to change
     names = set(db)
     new: dict[str, DataFrame] = {}
-    new[table] = _write_version(db[table].join(req, key, "left_anti"), table, root)
+    rows = []
     for child, ref in children_of(table):
         if child not in names:
             continue
-        c = db[child]
+        hits = req.withColumnRenamed(key, ref.column)
         if ref.on_delete == "cascade":
-            kept = c.join(req.withColumnRenamed(key, ref.column), ref.column, "left_anti")
-            new[child] = _write_version(kept, child, root)
+            new[child], lost = _changed(db, child, ref.column, hits, lambda c, h=hits, r=ref: c.join(h, r.column, "left_anti"), root)
         elif ref.on_delete == "set_null":
-            hit = req.select(F.col(key).alias("_hit_key"), F.lit(True).alias("_hit"))
-            cleared = (c.join(hit, c[ref.column] == hit["_hit_key"], "left")
-                       .withColumn(ref.column, F.when(F.col("_hit").isNull(), F.col(ref.column))
-                                   .cast(spec(child).column(ref.column).dtype))
-                       .drop("_hit_key", "_hit"))
-            new[child] = _write_version(cleared, child, root)
-    rows = []
-    for name, after in new.items():
-        before = db[name]
-        if name == table or any(r.parent == table and r.on_delete == "cascade"
-                                for r in spec(name).references):
-            changed = before.count() - after.count()
-        else:  # set null: rows keep existing, their reference is cleared
-            ref_cols = [r.column for r in spec(name).references if r.parent == table]
-            changed = (before.where(F.col(ref_cols[0]).isNotNull()).count()
-                       - after.where(F.col(ref_cols[0]).isNotNull()).count())
-        rows.append((name, changed, after.count()))
-    for child, ref in children_of(table):  # restrict children are checked, never changed
-        if ref.on_delete == "restrict" and child in names and child not in new:
-            rows.append((child, 0, db[child].count()))
-    summary = spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
+            lost = db[child].select(ref.column).join(hits, ref.column, "left_semi").count()
+            new[child], _ = _changed(db, child, ref.column, hits, lambda c, h=hits, r=ref: _cleared(c, r.column, h), root)
+        else:  # restrict children are checked, never changed
+            lost = 0
+        rows.append((child, lost, new.get(child, db[child]).count()))
+    # Children go first, so that a delete which stops in between can simply run again.
+    new[table], lost = _changed(db, table, key, req, lambda rows: rows.join(req, key, "left_anti"), root)
+    summary = spark.createDataFrame([(table, lost, new[table].count()), *rows],
+                                    "table_name string, rows_removed bigint, rows_left bigint")
     return ActionResult(new, summary)
 
 
-def rekey(db: Db, table: str, mapping: DataFrame, root: str) -> ActionResult:
+def _cleared(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    hit = keys.select(F.col(column).alias("_hit"))
+    return (rows.join(hit, rows[column] == hit["_hit"], "left")
+            .withColumn(column, F.when(F.col("_hit").isNull(), F.col(column))).drop("_hit"))
+
+
+def rekey(db: Db, table: str, mapping: DataFrame, root: str | None = None) -> ActionResult:
     """Change keys of ``table`` by ``mapping`` (old, new) and carry them into every table that
     references them.
 
@@ -144,8 +151,8 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str) -> ActionResult:
     spark = db[table].sparkSession
     key = _key_col(table)
     old_c, new_c = mapping.columns[:2]
-    m = (mapping.select(F.col(old_c).alias("_old"), F.col(new_c).alias("_new"))
-         .where(F.col("_old").isNotNull()).distinct())
+    m = written(mapping.select(F.col(old_c).alias("_old"), F.col(new_c).alias("_new"))
+                .where(F.col("_old").isNotNull()).distinct(), "key-mapping")
     shared = m.groupBy("_new").agg(F.count_distinct("_old").alias("_n")).where("_n > 1")
     split = m.groupBy("_old").agg(F.count_distinct("_new").alias("_n")).where("_n > 1")
     current = db[table].select(F.col(key).alias("_new")).where(F.col("_new").isNotNull()).distinct()
@@ -153,18 +160,16 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str) -> ActionResult:
                  .join(m.select(F.col("_old").alias("_new")), "_new", "left_anti"))
     if not shared.isEmpty() or not split.isEmpty() or not onto_kept.isEmpty():
         raise KeyClash(f"key mapping for {table} would merge or split keys")
-    targets = [(table, key)] + [(child, ref.column) for child, ref in children_of(table)
-                                if child in set(db)]
     new: dict[str, DataFrame] = {}
     rows = []
-    for name, column in targets:
-        df = db[name]
-        changed = df.join(m, df[column] == m["_old"], "left_semi").count()
-        out = (df.join(m, df[column] == m["_old"], "left")
-               .withColumn(column, F.coalesce(F.col("_new"), F.col(column))
-                           .cast(spec(name).column(column).dtype))
-               .drop("_old", "_new"))
-        new[name] = _write_version(out, name, root)
-        rows.append((name, changed))
+    for name, column in [(table, key)] + [(child, ref.column) for child, ref in children_of(table) if child in set(db)]:
+        keys = m.withColumnRenamed("_old", column)
+        rows.append((name, db[name].select(column).join(keys, column, "left_semi").count()))
+
+        def carried(df: DataFrame, column: str = column) -> DataFrame:
+            return (df.join(m, df[column] == m["_old"], "left")
+                    .withColumn(column, F.coalesce("_new", column).cast(df.schema[column].dataType)).drop("_old", "_new"))
+
+        new[name], _ = _changed(db, name, column, keys, carried, root, F.col("_new"))
     summary = spark.createDataFrame(rows, "table_name string, rows_changed bigint")
     return ActionResult(new, summary)

@@ -664,3 +664,47 @@ def billed_unperformed_procedures(spark: SparkSession, base: str) -> DataFrame:
 
 def unbilled_procedures(spark: SparkSession, base: str) -> DataFrame:
     return _analytics("unbilled_procedures", spark, base)
+
+
+# ------------------------------------------------------------- warehouse and routines
+
+
+def load_clean_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Store the sound rows of all fourteen tables and set the others aside, with counts by table."""
+    from pulsebook.operators.warehouse import load_clean_tables
+    from pulsebook.session import work_dir
+
+    return load_clean_tables(spark, load_db(spark, base), work_dir(spark, "clean_warehouse"))
+
+
+def visit_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Load the clean tables, and store one wide row for each of their visits."""
+    from pulsebook.operators.warehouse import LOAD_ORDER, load_clean_tables, stored_rows
+    from pulsebook.plans import mart
+    from pulsebook.session import work_dir, written
+
+    folder = work_dir(spark, "visit_mart")
+    load_clean_tables(spark, load_db(spark, base), folder)
+    return written(mart.visit_mart({t: stored_rows(spark, folder, t) for t in LOAD_ORDER}), "visit-mart")
+
+
+def clinic_sql_routines(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the age and revenue routines over stored tables, call both from another session, and total what they give."""
+    from pulsebook.plans import routines
+    from pulsebook.session import work_dir
+    from pulsebook.sources.tables import table_path, write_table
+
+    db, folder = load_db(spark, base), work_dir(spark, "sql_routines")
+    for name in routines.TABLES:
+        write_table(db[name], table_path(folder, name), name)
+    routines.publish_routines(spark, "pulsebook_routines", folder)
+    other = spark.newSession()
+    other.sql("USE pulsebook_routines")
+    calls = other.sql(f"""
+        SELECT '{routines.AGE}' AS routine, count(*) AS row_count,
+               CAST(sum({routines.AGE}(patient_id, DATE'{AS_OF}')) AS DECIMAL(38,2)) AS total
+        FROM (SELECT DISTINCT patient_id FROM parquet.`{table_path(folder, "patient")}`)
+        UNION ALL
+        SELECT '{routines.REVENUE}', count(*), CAST(sum(total_billed_amount) AS DECIMAL(38,2))
+        FROM {routines.REVENUE}(DATE'2025-06-01', DATE'2026-02-28')""")
+    return spark.createDataFrame(calls.collect(), calls.schema)

@@ -139,15 +139,16 @@ def broken_rules_expr(rules: list[RowRule], extra_flags: list[tuple[str, str]] =
     return F.expr(f"array_sort(array_compact(array({', '.join(parts)})))")
 
 
-def _compare_value(df: DataFrame, name: str) -> Column:
+def compare_value(df: DataFrame, name: str) -> Column:
+    """What keys and unique values are compared by: text without regard to case."""
     dtype = df.schema[name].dataType
-    return F.lower(F.col(name)) if isinstance(dtype, T.StringType) else F.col(name)
+    return F.lower(df[name]) if isinstance(dtype, T.StringType) else df[name]
 
 
 def _duplicate_flag(df: DataFrame, cols: list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's compared values over ``cols`` are held by 2+ rows."""
     keys = [f"{flag}_k{i}" for i in range(len(cols))]
-    keyed = df.select("*", *[_compare_value(df, c).alias(k) for c, k in zip(cols, keys)])
+    keyed = df.select("*", *[compare_value(df, c).alias(k) for c, k in zip(cols, keys)])
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()

@@ -11,7 +11,7 @@ band to band lead, all others are compared with them on their full texts, and pa
 ``MIN_SIMILARITY`` or more are linked. That settles every bucket whose members are then connected.
 
 The others hold documents that are nearly, but not quite, similar enough, such as many fillings of one template, and two near copies
-among them may have met no common leader. These documents are divided anew by trees, each of which asks for more and more
+among them may have met no common leader. First those are compared that share a shingle which few others have. Then the documents are divided anew by trees, each of which asks for more and more
 coordinates in an order of its own until a part is small enough to compare all its texts. A document goes through
 further trees until a near copy of it would have been missed by all of them only once in ten thousand times. With 32
 bands the same holds outside such crowds, for pairs at a similarity of exactly 0.8; above, misses are far rarer. Groups are
@@ -164,7 +164,7 @@ def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each text and tree with the keys of the parts that hold the text, level by level. Each turn has signatures and
+    """For each text and tree the keys of the parts that hold the text, level by level. Each turn has signatures and
     trees of its own."""
     order = np.random.default_rng(turn).permuted(np.tile(np.arange(COORDINATES), (TREES, 1)), axis=1)
 
@@ -180,9 +180,8 @@ def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     levels.append(keys)
             ends = np.arange(0, keys.size * len(DEPTHS) + 1, len(DEPTHS), dtype=np.int32)
             path = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(levels, axis=2).view(np.int64).ravel()))
-            row = pa.array(np.repeat(np.arange(len(batch)), TREES))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("component").take(row), path],
-                                             ["id", "component", "path"])
+            trees = pa.ListArray.from_arrays(pa.array(np.arange(0, len(path) + 1, TREES, dtype=np.int32)), path)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), trees], ["id", "component", "paths"])
 
     return run
 
@@ -190,7 +189,8 @@ def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 def _divided(paths: DataFrame) -> DataFrame:
     """(id, component, key, level, size, mixed, lead): for each text and tree the largest part that needs no more division, because it is
     small, or connected already, or its texts agree in everything."""
-    rows = (paths.select("id", "component", "path", F.posexplode("path").alias("level", "key"))
+    rows = (paths.select("id", "component", F.explode("paths").alias("path"))
+            .select("id", "component", "path", F.posexplode("path").alias("level", "key"))
             .select("id", "component", "level", "key", F.get("path", F.col("level") - 1).alias("parent")))
     parts = (rows.groupBy("key").agg(F.min("level").alias("level"), F.min("parent").alias("parent"), F.count("*").alias("size"),
                                      (F.min("component") < F.max("component")).alias("mixed"), F.min("id").alias("lead"))
@@ -200,36 +200,73 @@ def _divided(paths: DataFrame) -> DataFrame:
     return rows.drop("level", "parent").join(largest, "key")
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text."""
+    for batch in slices(batches, "text", DART_BATCH_BYTES):
+        text, element, _ = shingles(batch.column("text"))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(batch)))]).astype(np.int32)
+        found = pa.ListArray.from_arrays(pa.array(ends), pa.array(element.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), found], ["id", "component", "elements"])
+
+
+def _near(members: DataFrame) -> DataFrame:
+    """(a, b): all pairs of different components in groups (key, id, component) of at most ``PART`` members. Groups of
+    the same members count once."""
+    return (members.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("component", "id"))).alias("near")).select("near").distinct()
+            .select(F.explode("near").alias("one"), "near")
+            .select("one", F.explode(F.filter("near", lambda other: other["component"] > F.col("one.component"))).alias("other"))
+            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
+
+
+def _joined(pairs: DataFrame, texts: DataFrame, crowd: DataFrame) -> DataFrame:
+    """(a, b): the components of those pairs whose texts are similar enough."""
+    of = crowd.select("id", "component")
+    return written(_similar(written(pairs.distinct(), "pairs"), texts).join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b")
+                   .where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "crowd-links")
+
+
+def _merged(crowd: DataFrame, joined: DataFrame) -> DataFrame:
+    merged = connected_components(joined).toDF("component", "merged")
+    return written(crowd.join(merged, "component", "left")
+                   .select("id", F.coalesce("merged", "component").alias("component"), "trust"), "crowd")
+
+
+def _rare_links(texts: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Components of similar texts that share a shingle which few of the crowd have. Signatures hardly tell these from others of
+    their template, if that makes up most of them."""
+    elements = written(texts.join(crowd.select("id", "component"), "id").select("id", "component", "text")
+                       .mapInArrow(_elements, "id long, component long, elements array<long>"), "elements")
+    members = elements.select("id", "component", F.explode("elements").alias("key"))
+    rare = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where(f"size <= {PART} AND low < high").select("key"))
+    return _joined(_near(members.join(rare, "key", "left_semi")), texts, crowd)
+
+
 def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
     """(a, b): components that similar texts of a crowd connect; None if there is no crowd.
 
     ``crowd`` has the (id, component) of its documents and ``texts`` their (id, text).
     """
-    found, turn = None, 0
     crowd = written(crowd.withColumn("trust", F.lit(0.0)), "crowd")
+    if crowd.isEmpty():
+        return None
+    found, turn = _rare_links(texts, crowd), 0
+    crowd = _merged(crowd, found)
     while not crowd.isEmpty():
         turn += 1
         paths = written(texts.join(crowd.select("id", "component"), "id").select("id", "component", "text")
-                        .mapInArrow(_paths(turn), "id long, component long, path array<long>"), "paths")
+                        .mapInArrow(_paths(turn), "id long, component long, paths array<array<long>>"), "paths")
         parts = written(_divided(paths), "divided")
-        near = (parts.where(f"mixed AND size <= {PART}").groupBy("key").agg(F.collect_set(F.struct("component", "id")).alias("near"))
-                .select(F.explode("near").alias("one"), "near")
-                .select("one", F.explode(F.filter("near", lambda other: other["component"] > F.col("one.component"))).alias("other"))
-                .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
+        near = _near(parts.where(f"mixed AND size <= {PART}"))
         same = parts.where(f"mixed AND size > {PART} AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
-        alike = _similar(written(near.unionAll(same).distinct(), "pairs"), texts)
-        of = crowd.select("id", "component")
-        joined = written(alike.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").where("x <> y")
-                         .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "crowd-links")
-        found = joined if found is None else found.unionAll(joined)
+        joined = _joined(near.unionAll(same), texts, crowd)
+        found = found.unionAll(joined)
         # How surely a near copy shares one of the parts so far, as -log of the chance that it shares none.
         depth = F.element_at(F.array(*map(F.lit, DEPTHS)), F.col("level") + 1)
         more = parts.groupBy("id").agg(F.sum(-F.log1p(-F.pow(F.lit(MIN_SIMILARITY), depth))).alias("more"))
         left = (crowd.join(more, "id").withColumn("trust", F.col("trust") + F.col("more")).drop("more")
                 .where(F.col("trust") < -np.log(MISSED)))
-        merged = connected_components(joined).toDF("component", "merged")
-        crowd = written(left.join(merged, "component", "left")
-                        .select("id", F.coalesce("merged", "component").alias("component"), "trust"), "crowd")
+        crowd = _merged(left, joined)
     return found
 
 

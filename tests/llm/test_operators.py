@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsebook.llm import (fingerprints, html_extraction, language_id, language_model, line_dedup, near_dedup, packing,
@@ -67,6 +68,21 @@ def test_near_copies_in_a_crowd_of_one_template_are_found(spark):
     assert groups == {i: copies.get(i, i) for i in range(512)}
 
 
+def test_copies_hardly_nearer_than_their_template_are_found(spark):
+    """400 fillings of one template, 0.79 alike, each with a copy that is 0.81 like it."""
+    def filled(number: int, other: int) -> str:
+        own = " ".join(f"f{number if i < 2 else other}x{i}" for i in range(22))
+        return prose(3, 176) + " " + own
+
+    rows = [(i, filled(i // 2, i if i % 2 else i // 2 + 100_000)) for i in range(800)]
+    texts = pa.array([t for _, t in rows])
+    pairs = near_dedup.similarity(texts[:3].take(pa.array([0, 0])), texts.take(pa.array([1, 2])))
+    assert pairs[0] >= 0.8 > pairs[1] > 0.78
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = {r.doc_id: r.group_id for r in near_dedup.group_near_duplicates(table).collect()}
+    assert groups == {i: i // 2 * 2 for i in range(800)}
+
+
 def test_thinned_links_connect_the_same_documents(spark):
     leaders, members = range(8), range(100, 400)
     pairs = [(m, leader) for m in members for leader in leaders if (m + leader) % 3] + [(500, 501), (502, 501), (503, 504)]
@@ -78,8 +94,6 @@ def test_thinned_links_connect_the_same_documents(spark):
 
 
 def test_signatures_estimate_weighted_similarity():
-    import pyarrow as pa
-
     one, two = prose(0, 300), prose(0, 240) + " " + prose(17, 60, 13)
     texts = pa.array([one, two])
     signed = near_dedup.dart_signatures(*near_dedup.shingles(texts), 2)

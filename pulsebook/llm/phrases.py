@@ -194,7 +194,7 @@ def _count_length(texts: DataFrame, length: int, bitmap: np.ndarray | None, grou
         if waiting:
             yield _counted(current[0], CountTransducer.union(waiting), length, least)
 
-    return (texts.mapInArrow(count, TRANSDUCER).repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return (texts.mapInArrow(count, TRANSDUCER).repartition(groups, "lang", "part").sortWithinPartitions("lang", "part")
             .mapInArrow(unite, COUNTED))
 
 

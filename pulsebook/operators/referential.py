@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebook.schema import children_of, spec
@@ -87,11 +87,11 @@ def _write_version(df: DataFrame, table: str, root: str) -> DataFrame:
     return df.sparkSession.read.schema(spec(table).schema).parquet(path)
 
 
-def _changed(db: Db, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], root: str | None,
-             moved: Column | None = None) -> tuple[DataFrame, int]:
+def _changed(db: Db, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame],
+             root: str | None) -> tuple[DataFrame, int]:
     """(new version of a table, rows it lost). ``keys`` are the values of ``column`` whose rows change."""
     if isinstance(db, PartedTables):
-        before, after = db.rewrite(table, column, keys, change, moved)
+        before, after = db.rewrite(table, column, keys, change)
         return db[table], before - after
     new = _write_version(change(db[table]), table, root)
     return new, db[table].count() - new.count()
@@ -170,6 +170,6 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str | None = None) -> Ac
             return (df.join(m, df[column] == m["_old"], "left")
                     .withColumn(column, F.coalesce("_new", column).cast(df.schema[column].dataType)).drop("_old", "_new"))
 
-        new[name], _ = _changed(db, name, column, keys, carried, root, F.col("_new"))
+        new[name], _ = _changed(db, name, column, keys, carried, root)
     summary = spark.createDataFrame(rows, "table_name string, rows_changed bigint")
     return ActionResult(new, summary)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebook.schema import spec
@@ -102,22 +102,17 @@ class PartedTables(Mapping):
         _part(part)
         self._store(table, rows.withColumn(PART, F.lit(part)), [part])
 
-    def rewrite(self, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame],
-                moved: Column | None = None) -> tuple[int, int]:
+    def rewrite(self, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
         """Applies ``change`` to the parts in which ``column`` has one of the ``keys`` (one column of that name).
 
-        ``moved`` tells the value that a key of a row changes to, if parts depend on it; parts that rows move to are rewritten
-        as well. Returns the number of rows before and after in the parts that were rewritten.
+        Parts that changed rows move to are rewritten as well. Returns the number of rows before and after in all of these.
         """
-        stored = self.spark.table(self._name(table))
-        hit = stored.select(column, PART).join(keys, column, "left_semi")
-        parts = {r[0] for r in hit.select(PART).distinct().collect()}
-        split = F.expr(self.split(table))
-        if moved is not None and parts:
-            gone = keys.select(moved.alias(column)).select(split.alias(PART)).distinct()
-            parts |= {r[0] for r in gone.collect()}
-        old = stored.where(F.col(PART).isin(sorted(parts)))
+        stored, split = self.spark.table(self._name(table)), F.expr(self.split(table))
+        hit = stored.join(keys, column, "left_semi")
+        touched = hit.select(PART).unionAll(change(hit.drop(PART)).select(split))
+        parts = sorted(r[0] for r in touched.distinct().collect())
+        old = stored.where(F.col(PART).isin(parts))
         before = old.count()
         if parts:
             self._store(table, change(old.drop(PART)).withColumn(PART, split), parts)
-        return before, self.spark.table(self._name(table)).where(F.col(PART).isin(sorted(parts))).count()
+        return before, self.spark.table(self._name(table)).where(F.col(PART).isin(parts)).count()

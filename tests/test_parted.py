@@ -2,10 +2,12 @@
 
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 
 from pulsebook.operators import referential
+from pulsebook.schema import spec
 from pulsebook.sources.parted import PartedTables, by_keys, by_month
 from tests.seed import seed_db
 
@@ -51,6 +53,14 @@ def test_key_changes_move_rows_between_parts(spark, store):
     assert {"25", "1502"} <= set(store.parts("clinical_visit"))
 
 
+def test_cleared_references_join_those_without_one(spark, store):
+    line = [(i, 1, "OTHER", "made up", 1, Decimal("25.00"), procedure) for i, procedure in enumerate([4, None, 1, 4])]
+    store.create("procedure_master", seed_db(spark)["procedure_master"], by_keys("procedure_id", 2))
+    store.create("invoice_line", spark.createDataFrame(line, spec("invoice_line").schema), by_keys("procedure_id", 2))
+    referential.delete(store, "procedure_master", spark.createDataFrame([(4,)], "procedure_id long"))
+    assert {r.invoice_line_id: r.procedure_id for r in store["invoice_line"].collect()} == {0: None, 1: None, 2: 1, 3: None}
+
+
 def test_a_month_is_replaced_however_often_it_is_sent(spark, store):
     visits = seed_db(spark)["clinical_visit"]
     store.create("clinical_visit", visits, by_month("visit_start"))

@@ -11,9 +11,11 @@ band to band lead, all others are compared with them on their full texts, and pa
 ``MIN_SIMILARITY`` or more are linked. That settles every bucket whose members are then connected.
 
 The others hold documents that are nearly, but not quite, similar enough, such as many fillings of one template, and two near copies
-among them may have met no common leader. First those are compared that share a shingle which few others have. Then the documents are divided anew by trees, each of which asks for more and more
-coordinates in an order of its own until a part is small enough to compare all its texts. A document goes through
-further trees until a near copy of it would have been missed by all of them only once in ten thousand times. With 32
+among them may have met no common leader. First all those are compared that share a shingle which few others have. Near copies
+still apart then share only common shingles, so a document whose rare ones weigh too much has no near copy left to find. The
+rest are divided anew by trees over their common shingles alone. Each tree asks for more and more coordinates in an order of
+its own until a part is small enough to compare all its texts. A document goes through further trees until a near copy of it
+would have been missed by all of them only once in ten thousand times. With 32
 bands the same holds outside such crowds, for pairs at a similarity of exactly 0.8; above, misses are far rarer. Groups are
 what the links connect.
 """
@@ -38,10 +40,13 @@ COORDINATES = BANDS * ROWS
 #: Darts a document throws on the first try, enough to fill all coordinates nearly always.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 DART_BATCH_BYTES = 4 << 20
+DART_BATCH_SHINGLES = 1 << 19
 #: Trees that divide a crowd at a time, the coordinates they have asked for at each level, and the texts of a part that are all compared.
 TREES, PART = 32, 32
 DEPTHS = (6, 8, 10, 12, 15, 18, 22, 27, 34, 48, 80, COORDINATES)
 MISSED = 1e-4
+#: Tasks that share the texts of one kind, which may be most of a crowd.
+SALTS = 16
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,9 +174,12 @@ def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     order = np.random.default_rng(turn).permuted(np.tile(np.arange(COORDINATES), (TREES, 1)), axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", DART_BATCH_BYTES):
-            text, element, weight = shingles(batch.column("text"))
-            signature = dart_signatures(text, mix64(element ^ mix64(np.array([turn], np.uint64))), weight, len(batch))
+        for batch in slices(batches, "common", DART_BATCH_SHINGLES):
+            common = batch.column("common")
+            text = np.repeat(np.arange(len(batch)), common.value_lengths().to_numpy(zero_copy_only=False))
+            element, weight = (x.to_numpy(zero_copy_only=False) for x in common.flatten().flatten())
+            element = mix64(element.view(np.uint64) ^ mix64(np.array([turn], np.uint64)))
+            signature = dart_signatures(text, element, weight, len(batch))
             keys = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (len(batch), TREES))
             levels = []
             for i in range(COORDINATES):
@@ -181,32 +189,37 @@ def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             ends = np.arange(0, keys.size * len(DEPTHS) + 1, len(DEPTHS), dtype=np.int32)
             path = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(levels, axis=2).view(np.int64).ravel()))
             trees = pa.ListArray.from_arrays(pa.array(np.arange(0, len(path) + 1, TREES, dtype=np.int32)), path)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), trees], ["id", "component", "paths"])
+            kept = ["id", "component", "rare", "alike"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), trees], [*kept, "paths"])
 
     return run
 
 
 def _divided(paths: DataFrame) -> DataFrame:
-    """(id, component, key, level, size, mixed, lead): for each text and tree the largest part that needs no more division, because it is
-    small, or connected already, or its texts agree in everything."""
-    rows = (paths.select("id", "component", F.explode("paths").alias("path"))
-            .select("id", "component", "path", F.posexplode("path").alias("level", "key"))
-            .select("id", "component", "level", "key", F.get("path", F.col("level") - 1).alias("parent")))
+    """(id, component, alike, key, level, size, mixed, lead): for each text and tree the largest part that needs no more division,
+    because it is small, or connected already, or its texts agree in everything common. Of the latter the one with the least
+    rare weight leads: whoever is similar to any of them is similar to it."""
+    own = ["id", "component", "rare", "alike"]
+    rows = (paths.select(*own, F.explode("paths").alias("path"))
+            .select(*own, "path", F.posexplode("path").alias("level", "key"))
+            .select(*own, "level", "key", F.get("path", F.col("level") - 1).alias("parent")))
     parts = (rows.groupBy("key").agg(F.min("level").alias("level"), F.min("parent").alias("parent"), F.count("*").alias("size"),
-                                     (F.min("component") < F.max("component")).alias("mixed"), F.min("id").alias("lead"))
+                                     (F.min("component") < F.max("component")).alias("mixed"), F.min_by("id", F.struct("rare", "id")).alias("lead"))
              .where((F.col("size") <= PART) | ~F.col("mixed") | (F.col("level") == len(DEPTHS) - 1)))
     parts = written(parts, "parts")
     largest = parts.join(parts.select(F.col("key").alias("parent")), "parent", "left_anti").drop("parent")
-    return rows.drop("level", "parent").join(largest, "key")
+    return rows.drop("rare", "level", "parent").join(largest, "key")
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each text."""
+    """The distinct shingles of each text and how often it has them."""
     for batch in slices(batches, "text", DART_BATCH_BYTES):
-        text, element, _ = shingles(batch.column("text"))
+        text, element, weight = shingles(batch.column("text"))
         ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(batch)))]).astype(np.int32)
-        found = pa.ListArray.from_arrays(pa.array(ends), pa.array(element.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), found], ["id", "component", "elements"])
+        pairs = pa.StructArray.from_arrays([pa.array(element.view(np.int64)), pa.array(weight.astype(np.int64))], ["key", "weight"])
+        kept = ["id", "row", "component"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                                         [*kept, "elements"])
 
 
 def _near(members: DataFrame) -> DataFrame:
@@ -231,15 +244,31 @@ def _merged(crowd: DataFrame, joined: DataFrame) -> DataFrame:
                    .select("id", F.coalesce("merged", "component").alias("component"), "trust"), "crowd")
 
 
-def _rare_links(texts: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Components of similar texts that share a shingle which few of the crowd have. Signatures hardly tell these from others of
-    their template, if that makes up most of them."""
-    elements = written(texts.join(crowd.select("id", "component"), "id").select("id", "component", "text")
-                       .mapInArrow(_elements, "id long, component long, elements array<long>"), "elements")
-    members = elements.select("id", "component", F.explode("elements").alias("key"))
-    rare = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where(f"size <= {PART} AND low < high").select("key"))
-    return _joined(_near(members.join(rare, "key", "left_semi")), texts, crowd)
+def _undecided(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """(id, common, kind, rare, alike): the texts that may still have a near copy, once all that share a rare shingle are compared.
+
+    ``common`` holds the shingles of more than ``PART`` texts and ``rare`` is the weight of all others. A near copy still to be found
+    shares none of those, so what both have in common is at most the common weight. Beyond a quarter of that, the
+    rare weight alone keeps the similarity below 0.8. Up to there, the common shingles of two near copies
+    are at least ``alike`` similar. Texts of one ``kind`` have the same common shingles.
+    """
+    kind = members.join(counts.where(F.col("size") > PART).select("key", F.lit(True).alias("often")), "key", "left")
+    texts = (kind.groupBy("id", "row")
+             .agg(F.collect_list(F.when(F.col("often"), F.struct("key", "weight"))).alias("common"),
+                  F.sum(F.when(F.col("often"), F.col("weight")).otherwise(0)).alias("shared"),
+                  F.sum(F.when(F.col("often"), 0).otherwise(F.col("weight"))).alias("rare")))
+    most = 1 / MIN_SIMILARITY
+    return (texts.where((F.col("shared") > 0) & (F.col("rare") <= F.col("shared") * (most - 1)))
+            .select("id", "common", F.xxhash64(F.array_sort("common")).alias("kind"), "rare", (1 / (most - F.col("rare") / F.col("shared"))).alias("alike")))
+
+
+def _leaders(undecided: DataFrame) -> DataFrame:
+    """(id, lead): for each text the one of its kind with the least rare weight. A text similar to any of its kind is similar to
+    that one, and whatever is similar to another text of the kind is similar to it too, so it alone has to be compared further."""
+    leads = (undecided.groupBy("kind").agg(F.min_by("id", F.struct("rare", "id")).alias("lead"))
+             .select("kind", "lead", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    return (undecided.select("id", "kind", F.pmod("id", F.lit(SALTS)).cast("int").alias("salt"))
+            .join(leads, ["kind", "salt"]).select("id", "lead"))
 
 
 def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
@@ -250,12 +279,21 @@ def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
     crowd = written(crowd.withColumn("trust", F.lit(0.0)), "crowd")
     if crowd.isEmpty():
         return None
-    found, turn = _rare_links(texts, crowd), 0
-    crowd = _merged(crowd, found)
+    elements = written(texts.join(crowd.select("id", "component"), "id").select("id", F.xxhash64("text").alias("row"), "component", "text")
+                       .mapInArrow(_elements, "id long, row long, component long, elements array<struct<key:long,weight:long>>"), "elements")
+    members = elements.select("id", "row", "component", F.inline("elements"))
+    counts = written(members.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where(f"size > {PART} OR low < high"), "shingle-counts")
+    rare = counts.where(f"size <= {PART}").select("key")
+    undecided = written(_undecided(members, counts), "undecided")
+    leaders = written(_leaders(undecided), "leaders")
+    pairs = _near(members.join(rare, "key", "left_semi")).unionAll(leaders.where("id <> lead").toDF("a", "b"))
+    found, turn = _joined(pairs, texts, crowd), 0
+    crowd = _merged(crowd.join(leaders.where("id = lead"), "id", "left_semi"), found)
     while not crowd.isEmpty():
         turn += 1
-        paths = written(texts.join(crowd.select("id", "component"), "id").select("id", "component", "text")
-                        .mapInArrow(_paths(turn), "id long, component long, paths array<array<long>>"), "paths")
+        paths = written(undecided.join(crowd.select("id", "component"), "id").select("id", "component", "rare", "alike", "common")
+                        .mapInArrow(_paths(turn), "id long, component long, rare long, alike double, paths array<array<long>>"), "paths")
         parts = written(_divided(paths), "divided")
         near = _near(parts.where(f"mixed AND size <= {PART}"))
         same = parts.where(f"mixed AND size > {PART} AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
@@ -263,7 +301,9 @@ def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
         found = found.unionAll(joined)
         # How surely a near copy shares one of the parts so far, as -log of the chance that it shares none.
         depth = F.element_at(F.array(*map(F.lit, DEPTHS)), F.col("level") + 1)
-        more = parts.groupBy("id").agg(F.sum(-F.log1p(-F.pow(F.lit(MIN_SIMILARITY), depth))).alias("more"))
+        # Texts that no coordinate tells apart have nothing left to divide them.
+        shares = F.when(F.col("level") == len(DEPTHS) - 1, 1 - MISSED).otherwise(F.least(F.pow("alike", depth), F.lit(1 - MISSED)))
+        more = parts.groupBy("id").agg(F.sum(-F.log1p(-shares)).alias("more"))
         left = (crowd.join(more, "id").withColumn("trust", F.col("trust") + F.col("more")).drop("more")
                 .where(F.col("trust") < -np.log(MISSED)))
         crowd = _merged(left, joined)

@@ -17,9 +17,10 @@ BATCH_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most`` bytes of text, or of one row."""
+    """The same rows in batches of at most ``most`` bytes of text (of a list column: items), or of one row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < len(ends):
             before = ends[start - 1] if start else 0

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.llm.page_trees import ASIDE, BORDER, INLINE, Node, match, parse
 from pulsebook.session import written
 
@@ -155,6 +156,7 @@ def extract(html: str | None, wrapper: dict | None) -> str:
     return " ".join(text for text in found if text not in drop)
 
 
+@keeps_columns
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text of each page; empty if it has none or its html is null.
 

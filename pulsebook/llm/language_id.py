@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.llm.tokens import take_runs
 from pulsebook.llm.words import mix64, slices, split_words
 
@@ -90,6 +91,7 @@ def learn(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[l
     return list(table.index), (vectors / np.maximum(lengths, 1e-9)).astype(np.float32)
 
 
+@keeps_columns
 def identify(docs: DataFrame, known: DataFrame, text_col: str = "text", id_col: str = "doc_id",
              lang_col: str = "lang") -> DataFrame:
     """``docs`` with lang_pred and score, the cosine with that language's prototype (0 at least).

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.llm.words import mix64, slices, split_words, sums
 from pulsebook.session import written
 
@@ -191,6 +192,7 @@ def group_log_probabilities(model: Model, groups: np.ndarray, offsets: np.ndarra
     return out / np.log(10)
 
 
+@keeps_columns
 def score(docs: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with n_tokens, n_known, train_tokens, base_score and score; ``known`` holds the texts to learn from.
 

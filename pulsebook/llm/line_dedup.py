@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.session import work_dir, written
 
 MIN_KEY = 10
@@ -72,6 +73,7 @@ class LineRuns:
         return self._read([self._write(first, 0)])
 
 
+@keeps_columns
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 batches: int = 4, runs: LineRuns | None = None) -> DataFrame:
     """``docs`` with repeated lines removed from ``text_col``, and n_lines and n_dropped added

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.operators.components import connected_components
 from pulsebook.llm.words import mix64, slices, split_words, window_hashes, word_hashes
 from pulsebook.session import written
@@ -353,6 +354,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return signed.select("id", "same").join(of_text, "same", "left").select(F.col("id").alias(id_col), "group_id")
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that are near copies of one with a smaller id. Rows without an id stay."""
     groups = group_near_duplicates(docs, id_col, text_col)

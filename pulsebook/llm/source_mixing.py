@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsebook.llm.columns import keeps_columns
 from pulsebook.session import written
 
 NOT_WHITE = r"[^\x20\x09-\x0D]+"
@@ -108,6 +109,7 @@ def repetitions(place: Column) -> Column:
     return (F.col("whole") + (place <= F.col("limit")).cast("long")).cast("long")
 
 
+@keeps_columns
 def mix_sources(docs: DataFrame, cycle: list[float], budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed documents: every row of ``docs`` as often as the mix takes it, with its own columns.

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions
 
 from pulsebook.llm import (fingerprints, html_extraction, language_id, language_model, line_dedup, near_dedup, packing,
                            quality_rules, secret_scan, source_mixing)
@@ -234,3 +235,20 @@ def test_languages_of_held_out_documents(spark):
     lambda d: language_id.identify(d, d), lambda d: language_model.score(d, d)])
 def test_empty_tables_stay_empty(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("run", [
+    line_dedup.dedup_lines, near_dedup.drop_near_duplicates, lambda d: source_mixing.mix_sources(d, [1]),
+    lambda d: language_id.identify(d, d), lambda d: language_model.score(d, d),
+    lambda d: html_extraction.extract_text(d, "extra", "text")])
+def test_columns_named_like_working_columns_stay(docs, run):
+    names = ["_row", "_gone", "_lines", "_found", "_own", "_host", "_wrapper", "_copy", "_doc", "_place", "_source"]
+    clashing = docs.where("doc_id < 8").select("*", *(functions.lit(n).alias(n) for n in names))
+    rows = run(clashing).select(names).distinct().collect()
+    assert [tuple(r) for r in rows] == [tuple(names)]
+
+
+def test_tables_without_rows_give_none(docs, labels):
+    empty = docs.limit(0)
+    assert quality_rules.judge(empty, labels).count() == html_extraction.extract_text(empty, "extra", "text").count() == 0
+    assert empty.select(fingerprints.anchors(empty.text)).count() == 0

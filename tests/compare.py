@@ -26,8 +26,12 @@ def norm(v):
     return v
 
 
+def tally(rows) -> Counter:
+    return Counter(tuple(norm(x) for x in r) for r in rows)
+
+
 def rows_of(df) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+    return tally(df.collect())
 
 
 def duck_connect(base: str, tables=ALL_TABLES):
@@ -39,7 +43,7 @@ def duck_connect(base: str, tables=ALL_TABLES):
 
 def duck_rows(base: str, sql: str, tables=ALL_TABLES) -> Counter:
     con = duck_connect(base, tables)
-    return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
+    return tally(con.execute(sql).fetchall())
 
 
 def assert_same(spark_rows: Counter, duck: Counter, label: str = ""):

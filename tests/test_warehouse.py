@@ -7,7 +7,7 @@ from pulsebook.operators.warehouse import LOAD_ORDER, PLAN_REFERENCES, load_clea
 from pulsebook.plans import crosscheck, mart
 from pulsebook.schema import spec
 from pulsebook.sources.tables import load_db
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, tally
 
 VISIT_MART = """
 WITH cover AS (
@@ -68,4 +68,4 @@ def test_clean_load_and_mart(spark, request, folder, tmp_path):
     con = duckdb.connect()
     for table in LOAD_ORDER:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tmp_path}/{table}/outcome=stored/*.parquet')")
-    assert_same(rows_of(mart.visit_mart(stored)), con.execute(VISIT_MART).fetchall(), folder)
+    assert_same(rows_of(mart.visit_mart(stored)), tally(con.execute(VISIT_MART).fetchall()), folder)

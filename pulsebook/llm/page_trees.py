@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
+from collections.abc import Callable
 from html.parser import HTMLParser
 
+import numpy as np
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
              "time tt u var wbr".split())
@@ -20,8 +24,6 @@ ASIDE = set("head title script style noscript template nav aside footer form but
 DEEPEST = 100
 #: Stands between texts that are no longer in elements of their own.
 BORDER = "\0"
-#: Pairs of children that tree matching compares in full.
-MOST_PAIRS = 40_000
 CONTAINERS = set("html body div section article main aside nav header footer table ul ol dl td th li form blockquote".split())
 
 
@@ -132,30 +134,95 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
+def _kinds(root: Node, known: dict[tuple, int], kinds: dict[int, int]) -> int:
+    """Numbers the element and all below it in ``kinds``; those that match everything alike share a number."""
+    kind = (root.label, *(_kinds(c, known, kinds) for c in root.elements()))
+    kinds[id(root)] = known.setdefault(kind, len(known))
+    return kinds[id(root)]
+
+
+def _next_row(row: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """From the best sizes for some left children and the first 0, 1, ... right ones, those for one left child more."""
+    longer = row.copy()
+    np.maximum(longer[1:], row[:-1] + gains, out=longer[1:])
+    return np.maximum.accumulate(longer)
+
+
+class _Matching:
+    """Simple tree matching of two trees. What two elements have in common depends on their kinds alone, so it is found once for
+    each two kinds, and long lists of like items cost little."""
+
+    def __init__(self, one: Node, other: Node):
+        self.kinds: dict[int, int] = {}
+        self.sizes: dict[tuple[int, int], int] = {}
+        known: dict[tuple, int] = {}
+        for root in (one, other):
+            _kinds(root, known, self.kinds)
+
+    def size(self, one: Node, other: Node) -> int:
+        key = self.kinds[id(one)], self.kinds[id(other)]
+        if key not in self.sizes:
+            self.sizes[key] = 0 if one.label != other.label else 1 + self._best(one.elements(), other.elements())
+        return self.sizes[key]
+
+    def _gains(self, left: list[Node], right: list[Node]) -> Callable[[int], np.ndarray]:
+        """The sizes of the matches of one left child with each right one."""
+        firsts = {self.kinds[id(b)]: b for b in right}
+        places = {kind: place for place, kind in enumerate(firsts)}
+        at = np.array([places[self.kinds[id(b)]] for b in right], np.int64)
+        rows: dict[int, np.ndarray] = {}
+
+        def gains(i: int) -> np.ndarray:
+            kind = self.kinds[id(left[i])]
+            if kind not in rows:
+                rows[kind] = np.array([self.size(left[i], b) for b in firsts.values()], np.int64)
+            return rows[kind][at]
+
+        return gains
+
+    def _best(self, left: list[Node], right: list[Node]) -> int:
+        if not left or not right:
+            return 0
+        gains, row = self._gains(left, right), np.zeros(len(right) + 1, np.int64)
+        for i in range(len(left)):
+            row = _next_row(row, gains(i))
+        return int(row[-1])
+
+    def pairs(self, one: Node, other: Node) -> list[tuple[Node, Node]]:
+        """The matched pairs of two elements with equal labels, in page order.
+
+        Of the rows of best sizes only some are kept, and those between two of them are found again on the way back.
+        """
+        left, right = one.elements(), other.elements()
+        if not left or not right:
+            return [(one, other)]
+        gains, step = self._gains(left, right), math.isqrt(len(left)) + 1
+        row, kept = np.zeros(len(right) + 1, np.int64), []
+        for i in range(len(left)):
+            if i % step == 0:
+                kept.append(row)
+            row = _next_row(row, gains(i))
+        j, found = len(right), []
+        for block in range(len(kept) - 1, -1, -1):
+            first, rows = block * step, [kept[block]]
+            for i in range(first, min(first + step, len(left))):
+                rows.append(_next_row(rows[-1], gains(i)))
+            i = len(rows) - 1
+            while i and j:
+                gain = gains(first + i - 1)[j - 1]
+                if gain and rows[i][j] == rows[i - 1][j - 1] + gain:
+                    found.append((left[first + i - 1], right[j - 1]))
+                    i, j = i - 1, j - 1
+                elif rows[i][j] == rows[i - 1][j]:
+                    i -= 1
+                else:
+                    j -= 1
+        return [(one, other), *(pair for a, b in reversed(found) for pair in self.pairs(a, b))]
+
+
 def match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the largest number of element pairs with equal labels that keeps order and
-    depth, and those pairs. Texts do not count. Very long lists are paired item by item."""
-    if one.label != other.label:
-        return 0, []
-    left, right = one.elements(), other.elements()
-    if len(left) * len(right) > MOST_PAIRS:
-        found = [match(a, b) for a, b in zip(left, right, strict=False)]
-        return 1 + sum(size for size, _ in found), [(one, other), *(pair for _, pairs in found for pair in pairs)]
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left, 1):
-        for j, b in enumerate(right, 1):
-            size, pairs = match(a, b)
-            options = (best[i - 1][j][0], best[i][j - 1][0], best[i - 1][j - 1][0] + size)
-            take = max(options)
-            best[i][j] = (take, pairs if take == options[2] and size else None if take == options[0] else ())
-    i, j, found = len(left), len(right), []
-    while i and j:
-        pairs = best[i][j][1]
-        if pairs:
-            found.append(pairs)
-            i, j = i - 1, j - 1
-        elif pairs is None:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1][0], [(one, other), *(pair for pairs in reversed(found) for pair in pairs)]
+    depth, and those pairs. Texts do not count."""
+    matching = _Matching(one, other)
+    size = matching.size(one, other)
+    return size, matching.pairs(one, other) if size else []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions
 
 from pulsebook.llm import (fingerprints, html_extraction, language_id, language_model, line_dedup, near_dedup, packing,
-                           quality_rules, secret_scan, source_mixing)
+                           page_trees, quality_rules, secret_scan, source_mixing)
 from pulsebook.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
@@ -183,6 +183,15 @@ def test_names_do_not_drop_running_text():
     assert html_extraction.extract('<div class="content-with-sidebar"><p>Text</p></div><div class="sidebar-left">Links</div>', None) == "Text"
 
 
+@pytest.mark.parametrize("items", [5, 300])
+def test_lists_of_any_length_match_past_an_added_item(items):
+    entries = "".join(f"<li><{tag}>text</{tag}></li>" for tag in ("b", "i", "em", "code", "a") * (items // 5))
+    one, other = (page_trees.parse(f"<ul>{more}{entries}</ul>") for more in ("", "<li><q>new</q></li>"))
+    size, pairs = page_trees.match(one, other)
+    assert size == len(pairs) == 2 + 2 * items
+    assert all(a.label == b.label for a, b in pairs)
+
+
 def test_deeply_nested_pages_give_their_text():
     page = "<article>" + "<div>" * 5000 + "One <b>tw</b>o<script>x</script><p>three" + "</div>" * 5000 + "<p>four</article>"
     unclosed = "<main>" + "<font>x" * 3000 + "<p>end</main>"

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from pulsebook.operators import validate
 from pulsebook.operators.suspects import missing_values, repeated_values, with_suspicion
+from pulsebook.schema import TABLE_NAMES
 from pulsebook.sources.tables import load_db
+from tests.compare import assert_same, rows_of
 
 
 def _moves_rows(df) -> bool:
@@ -31,3 +33,11 @@ def test_sound_rows_are_judged_where_they_are_read(spark, odd):
         ("patient_id", db["patient"].select("patient_id")), ("department_id", db["department"].select("department_id"))])
     assert not _moves_rows(sound) and sound.count() > suspect.count() > 0
     assert sound.count() + suspect.count() == db["clinical_visit"].count()
+
+
+def test_all_rules_give_every_row_what_they_give_one_by_one(spark, odd):
+    db = load_db(spark, odd)
+    for table in TABLE_NAMES:
+        judged = [rows_of(flagged.select("_row_key", F.concat_ws(",", "_broken"))) for flagged in (
+            validate.flag_all_rules(db, table), validate.flag_rules(db, table))]
+        assert_same(*judged, table)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebook.operators.load import typed_for_storage
-from pulsebook.operators.validate import ALL_FAMILIES, flag_rules
+from pulsebook.operators.validate import ALL_FAMILIES, ROW_FAMILIES, flag_rules, parted_by_suspicion
 from pulsebook.schema import TABLE_NAMES, Reference, spec
 
 Db = Mapping[str, DataFrame]
@@ -51,17 +51,23 @@ def load_clean_tables(spark: SparkSession, db: Db, folder: str) -> DataFrame:
     birth date as delivered in ``date_of_birth_text``.
     """
     for table in LOAD_ORDER:
-        flagged = flag_rules({table: counted_rows(db[table], table)}, table, ALL_FAMILIES - {"foreign_key"})
+        parents = [(ref.column, stored_rows(spark, folder, ref.parent).select(ref.parent_column))
+                   for ref in (*spec(table).references, *PLAN_REFERENCES.get(table, ()))]
+        # Repeats share their key, so all of them are suspect.
+        sound, suspect = parted_by_suspicion(db[table], table, parents)
+        flagged = flag_rules({table: counted_rows(suspect, table)}, table, ALL_FAMILIES - {"foreign_key"})
         missing = []
-        for number, ref in enumerate((*spec(table).references, *PLAN_REFERENCES.get(table, ()))):
+        for number, (column, keys) in enumerate(parents):
             # Parents hold a key once, so this join adds no rows.
-            parent = stored_rows(spark, folder, ref.parent).select(F.col(ref.parent_column).alias(f"_parent{number}"))
-            flagged = flagged.join(parent, flagged[ref.column] == parent[f"_parent{number}"], "left")
-            missing.append(F.when(F.col(ref.column).isNotNull() & F.col(f"_parent{number}").isNull(), F.lit(ref.column)))
-        missing = F.array_compact(F.array(*missing)) if missing else F.array().cast("array<string>")
+            parent = keys.toDF(f"_parent{number}")
+            flagged = flagged.join(parent, flagged[column] == parent[f"_parent{number}"], "left")
+            missing.append(F.when(F.col(column).isNotNull() & F.col(f"_parent{number}").isNull(), F.lit(column)))
+        none = F.array().cast("array<string>")
+        flagged = flagged.select(*db[table].columns, "_broken", (F.array_compact(F.array(*missing)) if missing else none).alias("missing_references"))
+        flagged = flagged.unionByName(flag_rules({table: sound}, table, ROW_FAMILIES).drop("_row_key").withColumn("missing_references", none))
         outcome = F.when(F.size("_broken") > 0, "broken").when(F.size("missing_references") > 0, "orphaned").otherwise("stored")
         text = [F.col("date_of_birth").alias("date_of_birth_text")] if table == "patient" else []
-        checked = flagged.select("*", missing.alias("missing_references"), *text).withColumn("outcome", outcome)
+        checked = flagged.select("*", *text).withColumn("outcome", outcome)
         typed = typed_for_storage(checked, table, [F.col("_broken").alias("broken_rules"), "missing_references",
                                                    *(["date_of_birth_text"] if text else []), "outcome"])
         typed.write.partitionBy("outcome").parquet(f"{folder}/{table}")

@@ -3,6 +3,8 @@
 A table's folder holds all rows that count, parted by ``outcome``: *stored* rows break no rule and refer only to stored rows of
 other tables, *broken* rows break a rule of their own, and *orphaned* rows refer to a row that is not stored. Parents are
 loaded before their children, so the stored tables together break no declared rule.
+
+Only rows that may repeat, share a value or lack a parent are moved between tasks; all others are stored from where they are read.
 """
 
 from __future__ import annotations

@@ -22,13 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
                      .agg(F.least("node", F.min("b")).alias("component")), "labels")
     changed = True
     while changed:
-        heard = (both.join(labels, F.col("b") == F.col("node"))
+        # Labels are as many as the nodes, so they are dealt out and never sent to everyone.
+        heard = (both.join(labels.hint("merge"), F.col("b") == F.col("node"))
                  .groupBy("a").agg(F.min("component").alias("heard")))
-        new = (labels.join(heard, F.col("node") == F.col("a"))
+        new = (labels.join(heard.hint("merge"), F.col("node") == F.col("a"))
                .select("node", F.col("component").alias("old"),
                        F.least("component", "heard").alias("next")))
         hop = labels.select(F.col("node").alias("next"), F.col("component").alias("hop"))
-        labels = written(new.join(hop, "next", "left")
+        labels = written(new.join(hop.hint("merge"), "next", "left")
                          .select("node", "old", F.least("next", "hop").alias("component")), "labels")
         changed = not labels.where("component <> old").isEmpty()
         labels = labels.select("node", "component")

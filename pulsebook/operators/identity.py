@@ -52,7 +52,7 @@ def identity_clusters(patient: DataFrame) -> DataFrame:
     """(patient_id, cluster_id): cluster_id is the smallest id connected to the registration."""
     ids = patient.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
     linked = _connected(_tokens(patient))
-    return (ids.join(linked, "patient_id", "left")
+    return (ids.join(linked.hint("merge"), "patient_id", "left")
             .select("patient_id", F.coalesce("component", "patient_id").alias("cluster_id")))
 
 
@@ -60,7 +60,7 @@ def _connected(tokens: DataFrame) -> DataFrame:
     """(patient_id, component) of all ids that share a token with another, directly or through others."""
     tokens = written(tokens, "identity-tokens")
     first = tokens.groupBy("token").agg(F.min("patient_id").alias("first_id"))
-    links = (tokens.join(first, "token").where("patient_id <> first_id")
+    links = (tokens.join(first.hint("merge"), "token").where("patient_id <> first_id")
              .select(F.col("patient_id").alias("a"), F.col("first_id").alias("b")))
     return connected_components(links).withColumnRenamed("node", "patient_id")
 

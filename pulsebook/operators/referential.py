@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsebook.operators.suspects import with_suspicion
 from pulsebook.schema import children_of, spec
 from pulsebook.session import written
 from pulsebook.sources.parted import PartedTables
@@ -167,8 +168,11 @@ def rekey(db: Db, table: str, mapping: DataFrame, root: str | None = None) -> Ac
         rows.append((name, db[name].select(column).join(keys, column, "left_semi").count()))
 
         def carried(df: DataFrame, column: str = column) -> DataFrame:
-            return (df.join(m, df[column] == m["_old"], "left")
-                    .withColumn(column, F.coalesce("_new", column).cast(df.schema[column].dataType)).drop("_old", "_new"))
+            # Rows that surely keep their key are not moved to be compared with the mapping.
+            marked = with_suspicion(df, [([df[column].cast("string")], m.select(F.col("_old").cast("string")))])
+            rest, some = marked.where("NOT _suspect").drop("_suspect"), marked.where("_suspect").drop("_suspect")
+            return rest.unionByName(some.join(m, some[column] == m["_old"], "left").withColumn(
+                column, F.coalesce("_new", column).cast(df.schema[column].dataType)).drop("_old", "_new"))
 
         new[name], _ = _changed(db, name, column, keys, carried, root)
     summary = spark.createDataFrame(rows, "table_name string, rows_changed bigint")

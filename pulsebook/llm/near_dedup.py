@@ -23,6 +23,7 @@ what the links connect.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,8 +171,8 @@ def links(docs: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each text and tree the keys of the parts that hold the text, level by level. Each turn has signatures and
-    trees of its own."""
+    """For each text and tree, in a row of its own, the keys of the parts that hold the text, level by level. Each turn has
+    signatures and trees of its own."""
     order = np.random.default_rng(turn).permuted(np.tile(np.arange(COORDINATES), (TREES, 1)), axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,27 +190,35 @@ def _paths(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     levels.append(keys)
             ends = np.arange(0, keys.size * len(DEPTHS) + 1, len(DEPTHS), dtype=np.int32)
             path = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.stack(levels, axis=2).view(np.int64).ravel()))
-            trees = pa.ListArray.from_arrays(pa.array(np.arange(0, len(path) + 1, TREES, dtype=np.int32)), path)
-            kept = ["id", "component", "rare", "alike"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), trees], [*kept, "paths"])
+            kept, each = ["id", "component", "rare", "alike"], pa.array(np.repeat(np.arange(len(batch)), TREES))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(each) for c in kept), path], [*kept, "path"])
 
     return run
 
 
 def _divided(paths: DataFrame) -> DataFrame:
-    """(id, component, alike, key, level, size, mixed, lead): for each text and tree the largest part that needs no more division,
-    because it is small, or connected already, or its texts agree in everything common. Of the latter the one with the least
-    rare weight leads: whoever is similar to any of them is similar to it."""
-    own = ["id", "component", "rare", "alike"]
-    rows = (paths.select(*own, F.explode("paths").alias("path"))
-            .select(*own, "path", F.posexplode("path").alias("level", "key"))
-            .select(*own, "level", "key", F.get("path", F.col("level") - 1).alias("parent")))
-    parts = (rows.groupBy("key").agg(F.min("level").alias("level"), F.min("parent").alias("parent"), F.count("*").alias("size"),
-                                     (F.min("component") < F.max("component")).alias("mixed"), F.min_by("id", F.struct("rare", "id")).alias("lead"))
-             .where((F.col("size") <= PART) | ~F.col("mixed") | (F.col("level") == len(DEPTHS) - 1)))
-    parts = written(parts, "parts")
-    largest = parts.join(parts.select(F.col("key").alias("parent")), "parent", "left_anti").drop("parent")
-    return rows.drop("rare", "level", "parent").join(largest, "key")
+    """(id, component, alike, key, level, mixed, lead): for each text and tree the largest part that needs no more division,
+    because it is small (``mixed`` is null), or connected already, or its texts agree in everything common. Of the latter the
+    one with the least rare weight leads: whoever is similar to any of them is similar to it.
+
+    Only what is in a part to divide goes on to the next level.
+    """
+    settled = []
+    for level in range(len(DEPTHS)):
+        rows = paths.withColumns({"key": F.get("path", F.lit(level)), "salt": F.pmod("id", F.lit(SALTS)).cast("int")})
+        large = (rows.groupBy("key").agg(F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("mixed"),
+                                         F.min_by("id", F.struct("rare", "id")).alias("lead"))
+                 .where(F.col("size") > PART)
+                 .select("key", "mixed", "lead", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+        parts = written(rows.join(large, ["key", "salt"], "left")
+                        .select("id", "component", "rare", "alike", F.when(F.col("mixed"), F.col("path")).alias("path"),
+                                "key", F.lit(level).alias("level"), "mixed", "lead"), "parts")
+        last = level == len(DEPTHS) - 1
+        settled.append((parts if last else parts.where("mixed IS NULL OR NOT mixed")).drop("rare", "path"))
+        paths = parts.where("mixed").select("id", "component", "rare", "alike", "path")
+        if last or paths.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, settled)
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +235,8 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _near(members: DataFrame) -> DataFrame:
     """(a, b): all pairs of different components in groups (key, id, component) of at most ``PART`` members. Groups of
     the same members count once."""
-    return (members.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("component", "id"))).alias("near")).select("near").distinct()
+    return (members.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("component", "id"))).alias("near")).select("near")
+            .where(F.get("near", F.lit(0))["component"] < F.element_at("near", -1)["component"]).distinct()
             .select(F.explode("near").alias("one"), "near")
             .select("one", F.explode(F.filter("near", lambda other: other["component"] > F.col("one.component"))).alias("other"))
             .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")))
@@ -294,10 +304,10 @@ def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
     while not crowd.isEmpty():
         turn += 1
         paths = written(undecided.join(crowd.select("id", "component"), "id").select("id", "component", "rare", "alike", "common")
-                        .mapInArrow(_paths(turn), "id long, component long, rare long, alike double, paths array<array<long>>"), "paths")
-        parts = written(_divided(paths), "divided")
-        near = _near(parts.where(f"mixed AND size <= {PART}"))
-        same = parts.where(f"mixed AND size > {PART} AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
+                        .mapInArrow(_paths(turn), "id long, component long, rare long, alike double, path array<long>"), "paths")
+        parts = _divided(paths)
+        near = _near(parts.where("mixed IS NULL"))
+        same = parts.where("mixed AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
         joined = _joined(near.unionAll(same), texts, crowd)
         found = found.unionAll(joined)
         # How surely a near copy shares one of the parts so far, as -log of the chance that it shares none.

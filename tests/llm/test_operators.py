@@ -84,6 +84,24 @@ def test_copies_hardly_nearer_than_their_template_are_found(spark):
     assert groups == {i: i // 2 * 2 for i in range(800)}
 
 
+def test_only_parts_to_divide_go_on_to_the_next_level(spark, monkeypatch):
+    """The first level gives a part of 80 texts of two components and one of 40 texts of a single one; the second halves the 80."""
+    sizes, write = [], near_dedup.written
+
+    def counted(rows, label):
+        out = write(rows, label)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "written", counted)
+    levels = len(near_dedup.DEPTHS)
+    rows = [(i, i // 40, i, 0.9, [1, *[2 + i // 40] * (levels - 1)] if i < 80 else [9] * levels) for i in range(120)]
+    paths = spark.createDataFrame(rows, "id long, component long, rare long, alike double, path array<long>")
+    parts = {r.id: (r.key, r.level, r.mixed) for r in near_dedup._divided(paths).collect()}
+    assert parts == {i: (2 + i // 40, 1, False) if i < 80 else (9, 0, False) for i in range(120)}
+    assert sizes == [120, 80]
+
+
 def test_thinned_links_connect_the_same_documents(spark):
     leaders, members = range(8), range(100, 400)
     pairs = [(m, leader) for m in members for leader in leaders if (m + leader) % 3] + [(500, 501), (502, 501), (503, 504)]

@@ -34,7 +34,9 @@ BITMAP_BITS = 1 << 26
 SLICE_BYTES = 6 << 20
 #: Phrases of one group that may wait to be united.
 UNITE_AT = 1 << 18
-TRANSDUCER = "lang string, part int, words array<string>, labels array<array<int>>, parents array<array<int>>, counts array<long>"
+#: Every state has a successor and they are in order, so one bit for each state tells whether it starts the next parent.
+#: Words are joined by spaces, and numbers take as few bytes as the largest needs.
+TRANSDUCER = "lang string, part int, words string, labels array<binary>, starts array<binary>, counts binary"
 COUNTED = "lang string, phrase string, n_words int, a long, bucket long"
 
 
@@ -135,27 +137,25 @@ def _count_slice(texts: pa.Array, langs: pa.Array, length: int, bitmap: np.ndarr
     return _to_arrow(rows)
 
 
-def _lists(values: list[np.ndarray] | list[pa.Array], kind: pa.DataType) -> pa.ListArray:
-    ends = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
-    return pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array(v).cast(kind) for v in values] or [pa.array([], kind)]))
-
-
 def _to_arrow(rows: list[tuple[str, int, CountTransducer]]) -> pa.RecordBatch:
-    def levels(arrays: list[list[np.ndarray]]) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()),
-                                        _lists([level for levels in arrays for level in levels], pa.int32()))
-
+    ends = pa.array(np.cumsum([0, *(len(t.labels) for _, _, t in rows)]), pa.int32())
+    labels = [level.astype(np.min_scalar_type(len(t.words))).tobytes() for _, _, t in rows for level in t.labels]
+    starts = [np.packbits(np.diff(level, prepend=-1) > 0).tobytes() for _, _, t in rows for level in t.parents]
     return pa.RecordBatch.from_arrays(
         [pa.array([lang for lang, _, _ in rows], pa.string()), pa.array([part for _, part, _ in rows], pa.int32()),
-         _lists([t.words for _, _, t in rows], pa.string()), levels([t.labels for _, _, t in rows]),
-         levels([t.parents for _, _, t in rows]), _lists([t.counts for _, _, t in rows], pa.int64())],
-        ["lang", "part", "words", "labels", "parents", "counts"])
+         pa.array([" ".join(t.words.to_pylist()) for _, _, t in rows], pa.string()),
+         pa.ListArray.from_arrays(ends, pa.array(labels, pa.binary())), pa.ListArray.from_arrays(ends, pa.array(starts, pa.binary())),
+         pa.array([t.counts.astype(np.min_scalar_type(t.counts.max())).tobytes() for _, _, t in rows], pa.binary())],
+        ["lang", "part", "words", "labels", "starts", "counts"])
 
 
 def _from_arrow(batch: pa.RecordBatch, row: int) -> CountTransducer:
-    levels = lambda name: [level.values.to_numpy().astype(np.int64) for level in batch.column(name)[row].values]
-    return CountTransducer(batch.column("words")[row].values.cast(pa.large_string()), levels("labels"), levels("parents"),
-                           batch.column("counts")[row].values.to_numpy())
+    words = pa.array(batch.column("words")[row].as_py().split(" "), pa.large_string())
+    labels = [np.frombuffer(level.as_buffer(), np.min_scalar_type(len(words))).astype(np.int64) for level in batch.column("labels")[row].values]
+    starts = [np.frombuffer(level.as_buffer(), np.uint8) for level in batch.column("starts")[row].values]
+    parents = [np.cumsum(np.unpackbits(bits, count=len(level)), dtype=np.int64) - 1 for bits, level in zip(starts, labels, strict=True)]
+    counts = batch.column("counts")[row].as_buffer()
+    return CountTransducer(words, labels, parents, np.frombuffer(counts, f"u{counts.size // len(labels[-1])}").astype(np.int64))
 
 
 def _counted(lang: str, total: CountTransducer, length: int, least: int) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pulsebook.llm.phrases import CountTransducer, collocations
+from pulsebook.llm.phrases import CountTransducer, _from_arrow, _to_arrow, collocations
 
 COMMON = ["of", "the", "old", "man", "sea", "and"]
 
@@ -54,3 +54,15 @@ def test_union_adds_the_counts_of_equal_phrases(length):
     united = CountTransducer.union(parts)
     names = united.words.to_pylist()
     assert {tuple(names[c] for c in row): n for row, n in zip(united.phrases(), united.counts, strict=True)} == total
+
+
+def test_automata_travel_in_few_bytes():
+    random = np.random.default_rng(5)
+    words = pa.array([f"w{i}" for i in range(200)], pa.large_string())
+    built = [CountTransducer.build(words, random.integers(0, 200, (5000, 3)), None) for _ in range(2)]
+    batch = _to_arrow([("de", 0, built[0]), ("fr", 1, built[1])])
+    for row, transducer in enumerate(built):
+        back = _from_arrow(batch, row)
+        assert (back.phrases() == transducer.phrases()).all() and (back.counts == transducer.counts).all()
+    states = sum(len(level) for t in built for level in t.labels)
+    assert batch.nbytes < states + sum(len(t.counts) for t in built) + states / 8 + 8000

@@ -23,11 +23,10 @@ what the links connect.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebook.llm.columns import keeps_columns
@@ -201,24 +200,22 @@ def _divided(paths: DataFrame) -> DataFrame:
     because it is small (``mixed`` is null), or connected already, or its texts agree in everything common. Of the latter the
     one with the least rare weight leads: whoever is similar to any of them is similar to it.
 
-    Only what is in a part to divide goes on to the next level.
+    A part lies within one part of each level above, so all levels are counted over a single shuffle and sort by path.
     """
-    settled = []
-    for level in range(len(DEPTHS)):
-        rows = paths.withColumns({"key": F.get("path", F.lit(level)), "salt": F.pmod("id", F.lit(SALTS)).cast("int")})
-        large = (rows.groupBy("key").agg(F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("mixed"),
-                                         F.min_by("id", F.struct("rare", "id")).alias("lead"))
-                 .where(F.col("size") > PART)
-                 .select("key", "mixed", "lead", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-        parts = written(rows.join(large, ["key", "salt"], "left")
-                        .select("id", "component", "rare", "alike", F.when(F.col("mixed"), F.col("path")).alias("path"),
-                                "key", F.lit(level).alias("level"), "mixed", "lead"), "parts")
-        last = level == len(DEPTHS) - 1
-        settled.append((parts if last else parts.where("mixed IS NULL OR NOT mixed")).drop("rare", "path"))
-        paths = parts.where("mixed").select("id", "component", "rare", "alike", "path")
-        if last or paths.isEmpty():
-            break
-    return reduce(DataFrame.unionAll, settled)
+    keys = [f"key{level}" for level in range(len(DEPTHS))]
+    rows = paths.select("id", "component", "alike", *[F.get("path", F.lit(i)).alias(key) for i, key in enumerate(keys)],
+                        F.col("component").alias("low"), F.col("component").alias("high"),
+                        F.struct("rare", "id").alias("lead")).repartition("key0")
+    for level in reversed(range(len(DEPTHS))):
+        within = Window.partitionBy(*keys[:level + 1])
+        # The least and the most of a part are those of the parts below it, which keeps the windows in the order of the sort.
+        rows = rows.withColumns({"size": F.count("low").over(within), "low": F.min("low").over(within),
+                                 "high": F.max("high").over(within), "lead": F.min("lead").over(within)})
+        large, mixed = F.col("size") > PART, F.col("low") < F.col("high")
+        part = F.struct(F.col(keys[level]).alias("key"), F.lit(level).alias("level"), F.when(large, mixed).alias("mixed"),
+                        F.when(large, F.col("lead.id")).alias("lead"))
+        rows = rows.withColumn("part", part if level == len(DEPTHS) - 1 else F.when(large & mixed, F.col("part")).otherwise(part))
+    return written(rows.select("id", "component", "alike", "part.*"), "parts")
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,6 +247,8 @@ def _joined(pairs: DataFrame, texts: DataFrame, crowd: DataFrame) -> DataFrame:
 
 
 def _merged(crowd: DataFrame, joined: DataFrame) -> DataFrame:
+    if joined.isEmpty():
+        return written(crowd, "crowd")
     merged = connected_components(joined).toDF("component", "merged")
     return written(crowd.join(merged, "component", "left")
                    .select("id", F.coalesce("merged", "component").alias("component"), "trust"), "crowd")
@@ -303,8 +302,8 @@ def crowd_links(texts: DataFrame, crowd: DataFrame) -> DataFrame | None:
     crowd = _merged(crowd.join(leaders.where("id = lead"), "id", "left_semi"), found)
     while not crowd.isEmpty():
         turn += 1
-        paths = written(undecided.join(crowd.select("id", "component"), "id").select("id", "component", "rare", "alike", "common")
-                        .mapInArrow(_paths(turn), "id long, component long, rare long, alike double, path array<long>"), "paths")
+        paths = (undecided.join(crowd.select("id", "component"), "id").select("id", "component", "rare", "alike", "common")
+                 .mapInArrow(_paths(turn), "id long, component long, rare long, alike double, path array<long>"))
         parts = _divided(paths)
         near = _near(parts.where("mixed IS NULL"))
         same = parts.where("mixed AND id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))

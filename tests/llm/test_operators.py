@@ -99,7 +99,25 @@ def test_only_parts_to_divide_go_on_to_the_next_level(spark, monkeypatch):
     paths = spark.createDataFrame(rows, "id long, component long, rare long, alike double, path array<long>")
     parts = {r.id: (r.key, r.level, r.mixed) for r in near_dedup._divided(paths).collect()}
     assert parts == {i: (2 + i // 40, 1, False) if i < 80 else (9, 0, False) for i in range(120)}
-    assert sizes == [120, 80]
+    assert sizes == [120]
+
+
+def test_division_writes_each_text_once_however_deep_it_goes(spark, monkeypatch):
+    """120 texts that only the last level would tell apart, if at all: 40 leave the others there, and 80 never part."""
+    sizes, write = [], near_dedup.written
+
+    def counted(rows, label):
+        out = write(rows, label)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "written", counted)
+    last = len(near_dedup.DEPTHS) - 1
+    rows = [(i, i, 200 - i, 0.9, [*[1] * last, 2 if i < 80 else 3 + i % 2]) for i in range(120)]
+    paths = spark.createDataFrame(rows, "id long, component long, rare long, alike double, path array<long>")
+    parts = {r.id: (r.key, r.level, r.mixed, r.lead) for r in near_dedup._divided(paths).collect()}
+    assert parts == {i: (2, last, True, 79) if i < 80 else (3 + i % 2, last, None, None) for i in range(120)}
+    assert sizes == [120]
 
 
 def test_thinned_links_connect_the_same_documents(spark):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebook.session import written
-from pulsebook.llm.tokens import WordTokenizer
+from pulsebook.llm.tokens import shared_tokenizer
 from pulsebook.llm.words import slices
 
 SEPARATOR = 0
@@ -47,7 +47,7 @@ def cut_pieces(docs: DataFrame, id_col: str, text_col: str, size: int, with_ids:
     """(doc_id, piece, start, length, ids_crc32) of every document, and its ``ids`` if asked for."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer or tokenizer_file())
+        words = shared_tokenizer(tokenizer or tokenizer_file())
         for batch in slices(batches, "text", TOKEN_BATCH_BYTES):
             ids, offsets = words.encode(batch.column("text"))
             lengths = np.diff(offsets) + 1

@@ -1,4 +1,4 @@
-"""Token ids of many texts, encoding each distinct word once for a Python worker.
+"""Token ids of many texts, encoding each distinct word once for a Python worker, whose tasks share what it has met.
 
 For tokenizers whose tokens never cross white space and whose words end in a marked token. A word with
 punctuation behind it is encoded as two words, which gives the same ids.
@@ -7,6 +7,9 @@ punctuation behind it is encoded as two words, which gives the same ids.
 from __future__ import annotations
 
 import json
+import os
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,8 @@ import pyarrow.compute as pc
 from pulsebook.llm.words import split_words, sums
 
 END_OF_WORD = "</w>"
-WORDS_KEPT = 1_000_000
+#: Words a worker keeps with their ids. Beyond so many, or eight times as many ids, it starts anew.
+WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 1000
 
 
@@ -31,6 +35,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         with open(path, encoding="utf-8") as file:
@@ -54,18 +60,23 @@ class WordTokenizer:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Places of words in ``starts`` and ``lengths``."""
-        if len(self.known) > WORDS_KEPT:
+        if max(len(self.known), len(self.ids) // 8) > WORDS_KEPT:
             self._forget()
-        words = words.to_pylist()
-        new = sorted((w for w in words if w not in self.known), key=str.isalpha)
+        words = words.to_numpy(zero_copy_only=False)
+        place = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(place < 0)
+        letters = np.fromiter(map(str.isalpha, words[unknown]), bool, len(unknown))
+        unknown = np.concatenate([unknown[~letters], unknown[letters]])
+        new = words[unknown].tolist()
         found = [self._encode(new[i:i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
         if found:
             lengths = np.concatenate([n for _, n in found])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, *(i for i, _ in found)])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            place[unknown] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(new, place[unknown].tolist(), strict=True))
+        return place
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ``ids[offsets[i]:offsets[i + 1]]``."""
@@ -80,3 +91,13 @@ class WordTokenizer:
         lengths = sums(self.lengths[place], part_offsets)
         ids = take_runs(words, (np.cumsum(lengths) - lengths)[codes], lengths[codes])
         return ids, np.concatenate([[0], np.cumsum(sums(lengths[codes], offsets))])
+
+
+@lru_cache(maxsize=1)
+def _opened(path: str, changed: int) -> WordTokenizer:
+    return WordTokenizer(path)
+
+
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, the same one for all tasks of this process until the file changes."""
+    return _opened(path, os.stat(path).st_mtime_ns)
